@@ -25,43 +25,24 @@ def _by(by) -> list[str]:
     return list(DEFAULT_BY if by is None else by)
 
 
-def row_tag(columns: list[str]) -> Column:
-    """MD5 of a row's values, a compact and engine-independent tie-break.
-
-    Values are joined with a separator and nulls get their own marker, so
-    two rows share a tag only when every listed value is equal.
-    """
-    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0002")) for c in columns]
-    return F.md5(F.concat_ws("\u0001", *parts))
-
-
 def latest_rows(df: DataFrame, key: str = "comment_id", order: str = "ingested_at",
-                columns: list[str] | None = None, tie_break: Column | None = None) -> DataFrame:
+                columns: list[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the largest ``order`` value.
 
-    Rows tied on ``order`` are meant to be identical; when they are not,
-    the largest ``tie_break`` value decides, so reruns agree.  Pass only the
-    columns a report needs: the dedup shuffle then moves those instead of
-    whole rows.  The aggregation combines map-side before the shuffle.
+    Rows tied on ``order`` are meant to be identical; if they are not, the
+    largest projected values win, so reruns agree.  Pass only the columns a
+    report needs: the scan then prunes the rest and the dedup shuffle moves
+    only those.  The aggregation combines map-side before the shuffle.
     """
-    cols = [c for c in (columns or df.columns) if c != key]
-    if order not in cols:
-        cols.append(order)
-    ordering = F.col(order) if tie_break is None else F.struct(F.col(order), tie_break)
-    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), ordering).alias("__r"))
-    return latest.select(key, *[F.col(f"__r.{c}").alias(c) for c in cols])
-
-
-FEED_VALUE_COLUMNS = ["video_id", "seq", "text", "published_at", "updated_at", "author_id", "sentiment"]
+    cols = [c for c in (columns or df.columns) if c not in (key, order)]
+    best = F.max(F.struct(F.col(order), *[F.col(c) for c in cols])).alias("__r")
+    return df.groupBy(key).agg(best).select(
+        key, *[F.col(f"__r.{c}").alias(c) for c in cols], F.col(f"__r.{order}").alias(order))
 
 
 def current_comments(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Re-deliveries and edits merged: per comment_id the latest-ingested row.
-
-    Versions tied on ingested_at are ordered by a tag of their values.
-    """
-    values = [c for c in FEED_VALUE_COLUMNS if c in feed.columns]
-    return latest_rows(feed, "comment_id", "ingested_at", columns, row_tag(values))
+    """Re-deliveries and edits merged: per comment_id the latest-ingested row."""
+    return latest_rows(feed, "comment_id", "ingested_at", columns)
 
 
 def with_words(df: DataFrame, text_col: str = "text", out: str = "words") -> DataFrame:

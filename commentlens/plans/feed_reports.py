@@ -30,9 +30,7 @@ def current_feed(spark: SparkSession, data_dir: str, columns: list[str],
     if words:
         feed = feed.withColumn("words", word_count("text"))
         columns = [*columns, "words"]
-    tag = R.row_tag(R.FEED_VALUE_COLUMNS)
-    picked = feed.select("comment_id", "ingested_at", *columns, tag.alias("__tag"))
-    return R.latest_rows(picked, "comment_id", "ingested_at", [*columns], F.col("__tag"))
+    return R.current_comments(feed.select("comment_id", "ingested_at", *columns))
 
 
 def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:

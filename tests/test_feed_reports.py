@@ -24,7 +24,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
+@pytest.mark.parametrize("folder", ["sf001", "odd_promised"])
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     check_against_sql(job(spark, data_dir), data_dir, sql)
