@@ -120,6 +120,7 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = corpus_rows(spark, data_dir)
+    """Normalised text of every corpus row, hash-partitioned by line_no."""
+    raw = corpus_rows(spark, data_dir).repartition("line_no")
     lemmatizer = load_lemmatizer(spark, data_dir)
     return normalize_text(raw, "text", lemmatizer, key_cols=["line_no"]).select("line_no", "text")
