@@ -59,19 +59,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return sc.getCheckpointDir() or base
 
 
+def store_base(spark: SparkSession) -> str:
+    """The shared folder for stored tables and models.
+
+    ``commentlens.store.dir`` when set, else the cluster's configured
+    checkpoint folder; only a session with neither (a local run) uses a
+    folder under the machine's temporary directory.
+    """
+    configured = spark.conf.get(STORE_CONF, None)
+    if not configured:
+        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not configured:
+        configured = os.path.join(tempfile.gettempdir(), "commentlens-store")
+    return configured.rstrip("/")
+
+
 def run_dir(spark: SparkSession) -> str:
-    """A folder owned by this process for the tables and models it writes.
+    """A folder owned by this process for the tables it writes.
 
-    It lies under ``commentlens.store.dir`` when set, else under the
-    checkpoint folder, and is new for every process, so nothing written by
-    another run is ever replaced.
+    It lies under :func:`store_base` and is new for every process, so
+    nothing written by another run is ever replaced.
     """
     app = spark.sparkContext.applicationId
     with _lock:
         if app in _run_dirs:
             return _run_dirs[app]
-    base = spark.conf.get(STORE_CONF, None) or checkpoint_dir(spark)
-    path = f"{base.rstrip('/')}/commentlens-run-{uuid.uuid4().hex[:12]}"
+    path = f"{store_base(spark)}/runs/{uuid.uuid4().hex[:12]}"
     with _lock:
         return _run_dirs.setdefault(app, path)
 
