@@ -14,7 +14,7 @@ joined to exploded tokens and the text reassembled per row.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +30,13 @@ MAX_INLINE_LEXICON = 200_000
 MAX_INLINE_EXCEPTIONS = 20_000
 
 
-def _rule_candidate(token: Column, old: str, new: str) -> Column:
-    stem = token.substr(F.lit(1), F.length(token) - F.lit(len(old)))
-    return F.when(token.endswith(old), F.concat(stem, F.lit(new)))
+def sql_str(value: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_list(values) -> str:
+    return ", ".join(sql_str(v) for v in values)
 
 
 def build_lemma_table(lexicon: DataFrame, exceptions: DataFrame,
@@ -79,6 +83,7 @@ class Lemmatizer:
     exception_lemmas: dict[str, str] | None
     table: DataFrame | None
     rules: tuple[tuple[str, str], ...] = NOUN_RULES
+    _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     @classmethod
     def from_tables(cls, lexicon: DataFrame | None, exceptions: DataFrame | None,
@@ -88,14 +93,15 @@ class Lemmatizer:
             return cls([], {}, None, tuple(rules))
         if exceptions is None:
             exceptions = lexicon.sparkSession.createDataFrame([], "form string, lemma string")
-        n_lex = lexicon.count()
-        n_exc = exceptions.count()
-        if n_lex > max_lexicon or n_exc > max_exceptions:
+        # The size check rides on the collect: at most max + 1 rows come back.
+        lex_rows = lexicon.select("lemma").limit(max_lexicon + 1).collect()
+        exc_rows = exceptions.select("form", "lemma").limit(max_exceptions + 1).collect()
+        if len(lex_rows) > max_lexicon or len(exc_rows) > max_exceptions:
             return cls(None, None, build_lemma_table(lexicon, exceptions, rules), tuple(rules))
-        words = sorted({r[0] for r in lexicon.select("lemma").collect() if r[0]})
+        words = sorted({r[0] for r in lex_rows if r[0]})
         lex_set = set(words)
         grouped: dict[str, set[str]] = {}
-        for form, lemma in exceptions.select("form", "lemma").collect():
+        for form, lemma in exc_rows:
             grouped.setdefault(form, set()).add(lemma)
         exc_lemmas = {}
         for form, lemmas in grouped.items():
@@ -107,25 +113,38 @@ class Lemmatizer:
     def inline(self) -> bool:
         return self.table is None
 
-    def token(self, token: Column) -> Column:
-        """The lemma of one token column (inline form only)."""
+    def sql(self, var: str = "t") -> str:
+        """SQL text of the lemma of the token variable ``var`` (inline form only).
+
+        Built as text and parsed once by Spark: a literal set of thousands of
+        words costs one call instead of one per word.
+        """
+        key = ("sql", var)
+        cached = self._cache.get(key)
+        if cached is None:
+            cached = self._cache[key] = self._build_sql(var)
+        return cached
+
+    def _build_sql(self, t: str) -> str:
         if not self.lexicon and not self.exception_lemmas:
-            return token
-        by_length = sorted(self.rules, key=lambda r: len(r[1]) - len(r[0]))
-        picks = []
-        for old, new in by_length:
-            cand = _rule_candidate(token, old, new)
-            picks.append(F.when(cand.isin(self.lexicon), cand))
-        by_rule = F.coalesce(*picks, token) if self.lexicon else token
-        if not self.exception_lemmas:
-            return by_rule
-        forms = sorted(self.exception_lemmas)
-        exc_map = F.create_map(*[x for f in forms for x in (F.lit(f), F.lit(self.exception_lemmas[f]))])
-        return F.when(token.isin(forms), F.element_at(exc_map, token)).otherwise(by_rule)
-
-    def tokens(self, tokens: Column) -> Column:
-        """Lemmas of an array of tokens, order and repeats kept."""
-        return F.transform(tokens, self.token)
+            return t
+        expr = t
+        if self.lexicon:
+            lex = sql_list(self.lexicon)
+            picks = []
+            for old, new in sorted(self.rules, key=lambda r: len(r[1]) - len(r[0])):
+                cand = (f"concat(substring({t}, 1, length({t}) - {len(old)}), {sql_str(new)})")
+                picks.append(f"CASE WHEN endswith({t}, {sql_str(old)}) AND {cand} IN ({lex}) THEN {cand} END")
+            expr = f"coalesce({', '.join(picks)}, {t})"
+        if self.exception_lemmas:
+            forms = sorted(self.exception_lemmas)
+            pairs = ", ".join(f"{sql_str(f)}, {sql_str(self.exception_lemmas[f])}" for f in forms)
+            expr = f"CASE WHEN {t} IN ({sql_list(forms)}) THEN element_at(map({pairs}), {t}) ELSE {expr} END"
+        return expr
+
+    def tokens_sql(self, array_sql: str) -> str:
+        """SQL text lemmatising every token of an array expression."""
+        return f"transform({array_sql}, t -> {self.sql('t')})"
 
     def apply(self, df: DataFrame, text_col: str, key_cols: list[str]) -> DataFrame:
         """Lemmatise the space-separated tokens of ``text_col`` in place.
@@ -133,9 +152,9 @@ class Lemmatizer:
         Rows are identified by ``key_cols`` in the join form; the inline form
         needs no key.  '' stays '' and null stays null.
         """
-        from commentlens.functions.text import split_tokens
         if self.inline:
-            return df.withColumn(text_col, F.array_join(self.tokens(split_tokens(text_col)), " "))
+            toks = f"regexp_extract_all(`{text_col}`, '[^ ]+', 0)"
+            return df.withColumn(text_col, F.expr(f"array_join({self.tokens_sql(toks)}, ' ')"))
         return lemmatize_by_join(df, text_col, key_cols, self.table)
 
 

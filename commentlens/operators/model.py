@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from commentlens.operators import features as FX
 from commentlens.operators.lemmas import Lemmatizer
-from commentlens.operators.normalize import normalized_text
+from commentlens.operators.normalize import with_normalized
 
 LABELS = (-1, 0, 1)
 
@@ -57,7 +57,8 @@ class SentimentModel:
         if not normalized and not self.lemmatizer.inline:
             raise ValueError("scoring needs a lexicon small enough to inline")
         text = F.coalesce(F.col(text_col), F.lit(""))
-        staged = df.withColumn("__norm", text if normalized else normalized_text(text, self.lemmatizer))
+        staged = (df.withColumn("__norm", text) if normalized
+                  else with_normalized(df, text, "__norm", self.lemmatizer))
         return self.vectorizer.transform(staged, "__norm", out).drop("__norm")
 
     def predict(self, df: DataFrame, text_col: str = "text", out: str = "sentiment",

@@ -25,3 +25,29 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     check_against_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_join_lemmatizer_matches_inline(spark, sf001):
+    from commentlens.operators.lemmas import Lemmatizer
+    from commentlens.tables import read_table
+
+    lex = read_table(spark, sf001, "noun_lexicon")
+    exc = read_table(spark, sf001, "lemma_exceptions")
+    inline = Lemmatizer.from_tables(lex, exc)
+    joined = Lemmatizer.from_tables(lex, exc, max_lexicon=0)
+    assert inline.inline and not joined.inline
+    stopped = J.remove_stop_word_texts(spark, sf001)
+    a = {r.line_no: r.text for r in inline.apply(stopped, "text", ["line_no"]).collect()}
+    b = {r.line_no: r.text for r in joined.apply(stopped, "text", ["line_no"]).collect()}
+    assert a == b
+
+
+def test_fixture_lemmas(spark):
+    from commentlens.operators.lemmas import Lemmatizer
+
+    lex = spark.createDataFrame([(w,) for w in ["cat", "city", "box", "mouse", "glass", "glasses"]], "lemma string")
+    exc = spark.createDataFrame([("mice", "mouse")], "form string, lemma string")
+    df = spark.createDataFrame([(1, "cats cities boxes mice glasses cats, loved"), (2, ""), (3, None)],
+                               "line_no bigint, text string")
+    out = {r.line_no: r.text for r in Lemmatizer.from_tables(lex, exc).apply(df, "text", ["line_no"]).collect()}
+    assert out == {1: "cat city box mouse glass cats, loved", 2: "", 3: None}
