@@ -34,3 +34,8 @@ def approx_comment_summary(spark: SparkSession, data_dir: str, lg_config_k: int
         F.hll_sketch_agg(R.author_key("author_id"), lg_config_k).alias("__sketch"))
     return agg.select("video_id", "n_comments", "total_words",
                       F.hll_sketch_estimate("__sketch").cast("bigint").alias("commenters_est"))
+
+
+def approx_top_words(spark: SparkSession, data_dir: str, n: int = 200) -> DataFrame:
+    cur = current_feed(spark, data_dir, ["video_id", "text"])
+    return W.approx_top_words(cur, load_lemmatizer(spark, data_dir), n)

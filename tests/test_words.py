@@ -38,3 +38,27 @@ def test_plural_fold_and_weights(spark):
     # 'cats' folds into 'cat' only where 'cat' occurs; 'glass' keeps its 'ss'.
     assert got == {("v", "good"): (3, 1.0), ("v", "cat"): (2, 2 / 3), ("v", "glass"): (1, 1 / 3),
                    ("w", "cats"): (1, 1.0)}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_promised"])
+def test_approx_top_words_within_bounds(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = {}
+    for r in J.word_frequencies(spark, data_dir).collect():
+        exact.setdefault(r.video_id, {})[r.word] = r.n
+    got = {}
+    for r in J.approx_top_words(spark, data_dir).collect():
+        got.setdefault(r.video_id, {})[r.word] = r.n_est
+    assert set(got) == set(exact)
+    for video, counts in exact.items():
+        w = sum(counts.values())
+        ranked = sorted(counts.values(), reverse=True)
+        n200 = ranked[min(199, len(ranked) - 1)]
+        mine = got[video]
+        assert len(mine) <= 200
+        for word, n_est in mine.items():
+            assert abs(n_est - counts.get(word, 0)) <= 0.001 * w
+            assert counts.get(word, 0) >= n200 - 0.002 * w
+        for word, n in counts.items():
+            if n > n200 + 0.002 * w:
+                assert word in mine
