@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.operators import features as FX
 from commentlens.plans.corpus import normalize_texts
+from commentlens.session import checkpoint_dir
 from commentlens.tables import read_table
 
 MAX_FEATURES = 10_000
@@ -26,9 +27,13 @@ def fit_idf(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES
 
 
 def transform_tfidf(spark: SparkSession, data_dir: str, max_features: int = MAX_FEATURES) -> DataFrame:
-    vocab_idf = fit_idf(spark, data_dir, max_features).checkpoint(eager=True) \
-        if spark.sparkContext.getCheckpointDir() else fit_idf(spark, data_dir, max_features).cache()
-    return FX.transform_tfidf(normalize_texts(spark, data_dir), vocab_idf, "text", "line_no", NGRAM_MAX)
+    """Fit vocabulary and idf, then weight every text; texts are normalised once."""
+    checkpoint_dir(spark)
+    texts = normalize_texts(spark, data_dir).checkpoint(eager=True)
+    n = read_table(spark, data_dir, "labeled_comments").count()
+    vocab = FX.fit_vocabulary(FX.extract_terms(texts, "text", "line_no", NGRAM_MAX), max_features)
+    vocab_idf = FX.fit_idf(vocab, n).checkpoint(eager=True)
+    return FX.transform_tfidf(texts, vocab_idf, "text", "line_no", NGRAM_MAX)
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
