@@ -40,8 +40,13 @@ def job_params(spark: SparkSession) -> TrainParams:
                        max_depth=int(spark.conf.get("commentlens.train.maxDepth", "6")))
 
 
+# Bumped whenever stored models stop being readable by, or equal to, the current code.
+MODEL_FORMAT = 1
+
+
 def model_path(spark: SparkSession, data_dir: str, params: TrainParams) -> str:
-    key = hashlib.sha1(f"{os.path.abspath(data_dir)}|{params.key()}".encode()).hexdigest()[:16]
+    raw = f"{MODEL_FORMAT}|{os.path.abspath(data_dir)}|{params.key()}"
+    key = hashlib.sha1(raw.encode()).hexdigest()[:16]
     return f"{store_base(spark)}/models/sentiment-{key}"
 
 

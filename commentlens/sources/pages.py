@@ -60,9 +60,8 @@ def ingest_comment_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     with many pages is spread over many tasks; bodies are parsed before the
     shuffle so only the needed fields move.
     """
-    parsed = pages.select("page_id", "video_id", "page_no", "fetched_at",
-                          F.try_parse_json("body").alias("__v"))
-    quarantine = (pages.join(parsed.where(F.col("__v").isNull()).select("page_id"), "page_id", "left_semi")
+    parsed = pages.withColumn("__v", F.try_parse_json("body"))
+    quarantine = (parsed.where(F.col("__v").isNull()).drop("__v")
                   .withColumn("reason", F.lit("invalid_json")))
     valid = parsed.where(F.col("__v").isNotNull()).select(
         "page_id", "video_id", "page_no", "fetched_at",
