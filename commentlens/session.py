@@ -13,6 +13,7 @@ STORE_CONF = "commentlens.store.dir"
 
 _lock = threading.Lock()
 _run_dirs: dict[str, str] = {}
+_counter = 0
 
 
 def build_session(master: str | None = None, app_name: str = "commentlens",
@@ -90,8 +91,17 @@ def run_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """A path inside this run's folder."""
-    return "/".join([run_dir(spark), *[p.strip("/") for p in parts]])
+    """A new path inside this run's folder, never handed out before.
+
+    Each call gets its own folder, so a table written by one job is never
+    rewritten by a later job while a DataFrame still reads it.
+    """
+    global _counter
+    with _lock:
+        _counter += 1
+        n = _counter
+    name = "/".join(p.strip("/") for p in parts)
+    return f"{run_dir(spark)}/{name}-{n:05d}"
 
 
 def is_local_path(path: str) -> bool:
