@@ -8,7 +8,7 @@ is trained on once however many jobs score with it.
 The jobs train with the production learning rate, features and class
 weighting, but with 60 boosting rounds of depth at most 6 unless the session
 sets ``commentlens.train.maxIter`` and ``commentlens.train.maxDepth``
-(production: 367 and 20).  Spark's tree learner bins every row densely over
+(the library defaults, 367 and 20, are the production setting).  Spark's tree learner bins every row densely over
 all 10,000 features, which makes the full setting hours of work on a few
 cores.
 """
