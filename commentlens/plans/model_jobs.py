@@ -62,13 +62,26 @@ def corpus_splits(spark: SparkSession, data_dir: str) -> DataFrame:
         return _splits[key]
 
 
+_fitted: dict[tuple[str, str, str], SentimentModel] = {}
+
+
 def train_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None,
                 splits: DataFrame | None = None) -> SentimentModel:
-    """Fit a model on the 'train' rows of the normalised corpus (in memory)."""
+    """Fit a model on the 'train' rows of the normalised corpus (in memory).
+
+    A process fits each data folder and setting once; later jobs in the
+    same process reuse that fit.
+    """
     checkpoint_dir(spark)
     params = params or job_params(spark)
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), params.key())
+    with _lock:
+        if key in _fitted:
+            return _fitted[key]
     splits = splits if splits is not None else corpus_splits(spark, data_dir)
-    return fit_sentiment_model(splits.where(F.col("split") == "train"), load_lemmatizer(spark, data_dir), params)
+    model = fit_sentiment_model(splits.where(F.col("split") == "train"), load_lemmatizer(spark, data_dir), params)
+    with _lock:
+        return _fitted.setdefault(key, model)
 
 
 def stored_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None) -> SentimentModel:
