@@ -26,7 +26,7 @@ NOUN_RULES: tuple[tuple[str, str], ...] = (
 )
 
 # Largest lexicon and exception list inlined into a plan as literals.
-MAX_INLINE_LEXICON = 200_000
+MAX_INLINE_LEXICON = 50_000
 MAX_INLINE_EXCEPTIONS = 20_000
 
 
@@ -130,12 +130,12 @@ class Lemmatizer:
             return t
         expr = t
         if self.lexicon:
-            lex = sql_list(self.lexicon)
-            picks = []
-            for old, new in sorted(self.rules, key=lambda r: len(r[1]) - len(r[0])):
-                cand = (f"concat(substring({t}, 1, length({t}) - {len(old)}), {sql_str(new)})")
-                picks.append(f"CASE WHEN endswith({t}, {sql_str(old)}) AND {cand} IN ({lex}) THEN {cand} END")
-            expr = f"coalesce({', '.join(picks)}, {t})"
+            # Rule results, shortest first; the first one in the lexicon wins.
+            cands = [f"CASE WHEN endswith({t}, {sql_str(old)}) THEN "
+                     f"concat(substring({t}, 1, length({t}) - {len(old)}), {sql_str(new)}) END"
+                     for old, new in sorted(self.rules, key=lambda r: len(r[1]) - len(r[0]))]
+            found = f"filter(array({', '.join(cands)}), c -> c IN ({sql_list(self.lexicon)}))"
+            expr = f"coalesce(try_element_at({found}, 1), {t})"
         if self.exception_lemmas:
             forms = sorted(self.exception_lemmas)
             pairs = ", ".join(f"{sql_str(f)}, {sql_str(self.exception_lemmas[f])}" for f in forms)
