@@ -38,9 +38,10 @@ _TS = "try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ')"
 
 CURRENT_COMMENTS_SQL = f"""WITH {_CURRENT}
 SELECT comment_id, video_id, seq, text, published_at, updated_at, author_id, sentiment,
-       ingested_at FROM current"""
+       timezone('UTC', ingested_at) AS ingested_at FROM current"""
 
-WORD_COUNT_SQL = f"""SELECT comment_id, ingested_at, {_WORDS}::INTEGER AS words FROM comment_feed"""
+WORD_COUNT_SQL = f"""SELECT comment_id, timezone('UTC', ingested_at) AS ingested_at, {_WORDS}::INTEGER AS words
+FROM comment_feed"""
 
 VIDEO_REPORT_SQL = f"""WITH {_CURRENT}, agg AS (
   SELECT video_id, count(*) AS n_comments, count(DISTINCT {_AUTHOR}) AS n_commenters,
