@@ -17,6 +17,12 @@ def parse_instant(text) -> Column:
     return text.try_cast("timestamp")
 
 
+def utc_date(ts) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def sentiment_label(sentiment) -> Column:
     """'Negative', 'Neutral' or 'Positive' for -1, 0, 1; null otherwise."""
     s = F.col(sentiment) if isinstance(sentiment, str) else sentiment

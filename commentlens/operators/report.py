@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.rounding import score_from_mean, to_fixed2
 from commentlens.functions.text import word_count
-from commentlens.functions.times import parse_instant, sentiment_label
+from commentlens.functions.times import parse_instant, sentiment_label, utc_date
 
 LABELS = (-1, 0, 1)
 DEFAULT_BY = ("video_id",)
@@ -150,7 +150,7 @@ def monthly_counts(comments: DataFrame, by=None, ts_col: str = "ts",
     by = _by(by)
     s = F.col(sentiment_col)
     rows = comments.where(F.col(ts_col).isNotNull() & s.isNotNull())
-    return (rows.groupBy(*by, F.last_day(F.to_date(F.col(ts_col))).alias("month_end"))
+    return (rows.groupBy(*by, F.last_day(utc_date(ts_col)).alias("month_end"))
             .agg(F.count_if(s == -1).alias("n_negative"),
                  F.count_if(s == 0).alias("n_neutral"),
                  F.count_if(s == 1).alias("n_positive")))

@@ -115,3 +115,17 @@ def test_idempotent_cleaning(spark):
     df = spark.createDataFrame([("Café  naïve 😀 10/10!",), ("well-known\n\tdogs",)], "t string")
     once = df.select(clean_text("t").alias("t"))
     assert once.collect() == once.select(clean_text("t").alias("t")).collect()
+
+
+def test_months_ignore_session_time_zone(spark):
+    utc = dt.timezone.utc
+    df = spark.createDataFrame([("v", dt.datetime(2024, 1, 31, 23, 59, 59, tzinfo=utc), 1),
+                                ("v", dt.datetime(2024, 2, 1, 0, 0, 1, tzinfo=utc), -1)],
+                               "video_id string, ts timestamp, sentiment int")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = sorted((r.month_end, r.n_positive, r.n_negative) for r in R.monthly_counts(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(dt.date(2024, 1, 31), 1, 0), (dt.date(2024, 2, 29), 0, 1)]
