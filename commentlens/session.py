@@ -102,12 +102,3 @@ def output_path(spark: SparkSession, *parts: str) -> str:
         n = _counter
     name = "/".join(p.strip("/") for p in parts)
     return f"{run_dir(spark)}/{name}-{n:05d}"
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_local_parent(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(path.replace("file:", "", 1)), exist_ok=True)
