@@ -73,6 +73,8 @@ def _kth_smallest(df: DataFrame, k: int, total: int, collect_limit: int = 50_000
                 size = count
                 break
             k -= count
+    if size > collect_limit:
+        raise ValueError(f"{size} rows share one split hash: the ids are not unique")
     rows = sorted(tuple(r) for r in df.where(cond).collect())
     return rows[k - 1]
 

@@ -129,3 +129,10 @@ def test_months_ignore_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(dt.date(2024, 1, 31), 1, 0), (dt.date(2024, 2, 29), 0, 1)]
+
+
+def test_split_rejects_repeated_ids(spark):
+    df = spark.range(0, 300).select(F.lit(7).cast("bigint").alias("line_no"))
+    with pytest.raises(ValueError):
+        P._kth_smallest(df.select(P.split_hash("line_no", 42).alias("h"), F.col("line_no").alias("id")),
+                        60, 300, collect_limit=100)
