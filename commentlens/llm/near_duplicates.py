@@ -66,14 +66,15 @@ def link_near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     slots = stored(texts.where("slot >= 0").join(nodes, "digest")
                    .select("slot", "node", "size", "shared", "shared_next"), "signed-sets")
 
-    rare = _resolved(of_kind("pair"), slots)
     common = (of_kind("common").select(F.col("a").alias("sign"), F.shiftright("b", 1).alias("slot"),
-                                       F.col("b").bitwiseAND(1).alias("next"))
-              .join(slots, "slot")
-              .groupBy("node", "next")
-              .agg(F.count_distinct("sign").alias("met"),
-                   F.first(F.when(F.col("next") == 1, F.col("shared_next")).otherwise(F.col("shared"))).alias("shared")))
-    unsure = _telling_shingles(docs, common.where("met >= shared").select("node").distinct())
+                                       F.col("b").bitwiseAND(1).cast("int").alias("next"))
+              .join(slots.select("slot", "node"), "slot")
+              .groupBy("node", "next").agg(F.count_distinct("sign").alias("met")))
+    bands = stored(slots.withColumn("next", F.explode(F.array(F.lit(0), F.lit(1)))).select((2 * F.col("slot") + F.col("next")).alias("slot"), "node", "size", "next",
+                                F.when(F.col("next") == 0, F.col("shared")).otherwise(F.col("shared_next")).alias("shared"))
+                   .join(common, ["node", "next"], "left").fillna(0, ["met"]), "signed-bands")
+    rare = _plausible(of_kind("pair"), bands)
+    unsure = _telling_shingles(docs, bands.where("met > 0 and met >= shared").select("node").distinct())
     # One representative is the same for as many shingles as possible, the other differs from shingle to shingle.
     row = F.struct("node", "size", "left")
     heads = unsure.groupBy("sign").agg(F.array(F.min(row), F.min_by(row, F.xxhash64("node", "sign"))).alias("heads"))
@@ -188,28 +189,33 @@ def _meet(table: pa.Table) -> pa.Table:
     for apart in range(1, RARE_SETS):
         a, b = rare[:-apart], rare[apart:]
         same = sign[a] == sign[b]
-        pairs.append(np.stack([slot[a[same]], slot[b[same]]]) >> 1)
-    pairs = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1)
-    out.append(_rows("pair", pairs[0][pairs[0] != pairs[1]], pairs[1][pairs[0] != pairs[1]]))
+        pairs.append(np.stack([slot[a[same]], slot[b[same]]]))
+    (one, two), times = np.unique(np.sort(np.concatenate(pairs, axis=1), axis=0), axis=1, return_counts=True)
+    out.append(_rows("pair", one, two, times))
     common = member > RARE_SETS
     bucket = table["bucket"][0].as_py() if len(table) else 0
-    out.append(_rows("common", (bucket << 40) + sign[common], slot[common]))
+    out.append(_rows("common", (bucket << 40) + sign[common], slot[common], sizes[:0]))
     return pa.concat_tables([t.select(_MET.names).cast(_MET) for t in out])
 
 
-def _rows(kind: str, a: np.ndarray, b: np.ndarray) -> pa.Table:
+def _rows(kind: str, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> pa.Table:
     n = len(a)
     return pa.table({"kind": pa.array([kind] * n, pa.string()), "a": a, "b": b,
-                     **{f.name: pa.nulls(n, f.type) for f in list(_DOCUMENT)[2:]}})
+                     "size": pa.array(size, pa.int32()) if len(size) else pa.nulls(n, pa.int32()),
+                     **{f.name: pa.nulls(n, f.type) for f in list(_DOCUMENT)[3:]}})
 
 
-def _resolved(pairs: DataFrame, slots: DataFrame) -> DataFrame:
-    """Pairs of slots as pairs of nodes."""
-    one, two = (slots.select(F.col("slot").alias(c), F.col("node").alias(f"node_{c}"), F.col("size").alias(f"size_{c}"))
+def _plausible(pairs: DataFrame, bands: DataFrame) -> DataFrame:
+    """Pairs of nodes that may share as many signatures as similar sets of their band must.
+
+    They share ``rare`` rare ones, and no more common ones than either has.
+    """
+    one, two = (bands.select(F.col("slot").alias(c), *(F.col(n).alias(f"{n}_{c}") for n in ("node", "size", "shared", "met")))
                 for c in "ab")
-    known = pairs.select("a", "b").distinct().join(one, "a").join(two, "b")
-    return _similar_sizes(known.select(F.least("node_a", "node_b").alias("a"), "size_a",
-                                       F.greatest("node_a", "node_b").alias("b"), "size_b"))
+    return _similar_sizes(
+        pairs.groupBy("a", "b").agg(F.sum("size").alias("rare")).join(one, "a").join(two, "b")
+        .where("rare + least(met_a, met_b) >= greatest(shared_a, shared_b)")
+        .select(F.least("node_a", "node_b").alias("a"), "size_a", F.greatest("node_a", "node_b").alias("b"), "size_b"))
 
 
 def _similar_sizes(pairs: DataFrame) -> DataFrame:

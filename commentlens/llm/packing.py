@@ -31,7 +31,7 @@ CAPACITY = 2048
 #: Pieces of one length that one task numbers, about.
 PIECES_PER_GROUP = 500_000
 #: Distinct words whose ids a worker remembers, and their longest length in bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 1_000_000, 48
+REMEMBERED_WORDS, REMEMBERED_BYTES = 600_000, 48
 #: Characters below this one have no combining forms, and lower-case without regard to their neighbours.
 LATIN_END = "\u0250"
 

@@ -37,7 +37,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 BOUNDARY = re.compile(rb" (?=[!-~\xc3-\xdf])")
 CHUNK_BYTES = 1 << 16
 #: States and remembered segments that a worker keeps before it starts afresh.
-MAX_STATES, MAX_SEGMENTS, SEGMENT_BYTES = 400_000, 1_000_000, 48
+MAX_STATES, MAX_SEGMENTS, SEGMENT_BYTES = 300_000, 600_000, 48
 
 _counters: dict[int, TokenCounter] = {}
 

@@ -44,7 +44,7 @@ COUNTERFACTUAL_PENALTY, RIDGE = 1.0, 1.0
 MIN_EVIDENCE = 10.0
 STEPS, STEP_SIZE = 400, 0.1
 #: Distinct words whose features a worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 
 
 def words_of(text: str | None) -> set[str]:
