@@ -16,7 +16,7 @@ from commentlens.llm.license_texts import LICENSE_TEXTS
 COPYRIGHT_LINE = r"(?i)^\s*(\(c\)|©|copyright\b(?! notice)).*$"
 #: Equivalent spellings in canonical text, and the one that is kept.
 SPELLINGS = (
-    (r"\blicence", "license"),
+    (r"licence", "license"),
     (r"\blicense[sd]? under (the )?terms of\b", "licensed under"),
     (r"\bsub license", "sublicense"),
     (r"\bnon infringement\b", "noninfringement"),
