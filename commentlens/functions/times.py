@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Date and time of day, with seconds, fraction and offset optional.
+INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
+
 LABEL_NAMES = {-1: "Negative", 0: "Neutral", 1: "Positive"}
 
 
 def parse_instant(text) -> Column:
     """An ISO-8601 instant such as ``2024-01-05T10:00:00Z`` as a timestamp.
 
-    Text that does not parse gives null rather than failing the job.
+    Other text gives null, also what a cast would complete, such as a year or
+    a time of day.
     """
     text = F.col(text) if isinstance(text, str) else text
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(INSTANT), text.try_cast("timestamp"))
 
 
 def utc_date(ts) -> Column:

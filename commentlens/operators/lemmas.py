@@ -26,8 +26,8 @@ NOUN_RULES: tuple[tuple[str, str], ...] = (
 )
 
 # Largest lexicon and exception list inlined into a plan as literals.
-MAX_INLINE_LEXICON = 50_000
-MAX_INLINE_EXCEPTIONS = 20_000
+MAX_INLINE_LEXICON = 200_000
+MAX_INLINE_EXCEPTIONS = 50_000
 
 
 def sql_str(value: str) -> str:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from commentlens.operators import features as FX
 from commentlens.operators.lemmas import Lemmatizer
 from commentlens.operators.normalize import with_normalized
+from commentlens.tables import read_if_present
 
 LABELS = (-1, 0, 1)
 
@@ -80,6 +81,8 @@ class SentimentModel:
         return scored.withColumn(out, best).drop(*drop)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        if not self.lemmatizer.inline:
+            raise ValueError("a model with a lexicon beyond the inline bound cannot be stored")
         self.vectorizer.table(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
         lex = self.lemmatizer.lexicon or []
         spark.createDataFrame([(w,) for w in lex], "lemma string").write.mode("overwrite") \
@@ -106,10 +109,8 @@ class SentimentModel:
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        try:
-            return spark.read.parquet(f"{path}/_state").count() == 1
-        except Exception:
-            return False
+        state = read_if_present(spark, f"{path}/_state")
+        return state is not None and state.count() == 1
 
 
 def weight_column(weights: dict, label_col: str = "category"):

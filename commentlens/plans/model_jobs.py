@@ -29,7 +29,7 @@ from commentlens.operators.model import SentimentModel, TrainParams, fit_sentime
 from commentlens.operators.normalize import load_lemmatizer
 from commentlens.plans.corpus import preprocess_corpus_splits
 from commentlens.session import checkpoint_dir, output_path, store_base
-from commentlens.tables import read_table
+from commentlens.tables import read_if_present, read_table
 
 _loaded: dict[str, SentimentModel] = {}
 _lock = threading.Lock()
@@ -195,11 +195,8 @@ def register_model_version(spark: SparkSession, data_dir: str, name: str = "sent
     metrics = evaluate_sentiment_model(spark, data_dir).collect()
     macro_f1 = next(r.value for r in metrics if r.metric == "test_macro avg_f1-score")
     registry = f"{store_base(spark)}/registry"
-    try:
-        existing = spark.read.parquet(registry).where(F.col("name") == name)
-        latest = existing.agg(F.max("version")).first()[0] or 0
-    except Exception:
-        latest = 0
+    existing = read_if_present(spark, registry)
+    latest = existing.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0 if existing else 0
     row = [(name, int(latest) + 1, model_path(spark, data_dir, params), "Staging", float(macro_f1),
             datetime.now(timezone.utc).isoformat())]
     spark.createDataFrame(row, "name string, version int, model_path string, stage string, "

@@ -40,6 +40,12 @@ def build_session(master: str | None = None, app_name: str = "commentlens",
     return spark
 
 
+def _require_local(spark: SparkSession) -> None:
+    """Refuse a folder of this machine where executors run on others."""
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
@@ -55,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not configured:
+            _require_local(spark)
         base = configured or tempfile.mkdtemp(prefix="commentlens-ckpt-")
         sc.setCheckpointDir(base)
         return sc.getCheckpointDir() or base
@@ -71,6 +79,7 @@ def store_base(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        _require_local(spark)
         configured = os.path.join(tempfile.gettempdir(), "commentlens-store")
     return configured.rstrip("/")
 

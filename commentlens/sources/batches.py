@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commentlens.functions.json import parse_whole_json
+
 PLAIN = "predict"
 TIMESTAMPED = "predict_with_timestamps"
 
@@ -30,7 +32,7 @@ def read_comment_batches(batches: DataFrame) -> DataFrame:
     Validation is per row (higher-order functions), so no shuffle is needed.
     """
     endpoint = F.col("endpoint")
-    items = F.try_variant_get(F.try_parse_json("payload"), "$.comments", "array<variant>")
+    items = F.try_variant_get(parse_whole_json("payload"), "$.comments", "array<variant>")
     staged = batches.select("request_id", "endpoint", items.alias("__items"))
     error = (F.when(F.col("__items").isNull() | (F.size("__items") == 0), F.lit("missing"))
              .when(F.exists("__items", lambda e: ~_item_ok(endpoint)(e)), F.lit("bad_item")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.functions.json import parse_whole_json
+
 # The fields of a comment-threads page that the report reads.
 ITEMS_SCHEMA = ("array<struct<snippet:struct<topLevelComment:struct<snippet:struct<"
                 "textOriginal:string,publishedAt:string,authorChannelId:struct<value:string>>>>>>")
@@ -13,12 +15,12 @@ ITEMS_SCHEMA = ("array<struct<snippet:struct<topLevelComment:struct<snippet:stru
 def parse_items(body) -> Column:
     """The page's ``items`` array, or null when absent; see :func:`is_valid_json`."""
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(body), "$.items", ITEMS_SCHEMA)
+    return F.try_variant_get(parse_whole_json(body), "$.items", ITEMS_SCHEMA)
 
 
 def is_valid_json(body) -> Column:
     body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body).isNotNull()
+    return parse_whole_json(body).isNotNull()
 
 
 def explode_items(pages: DataFrame, keep: list[str]) -> DataFrame:
@@ -60,7 +62,7 @@ def ingest_comment_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     with many pages is spread over many tasks; bodies are parsed before the
     shuffle so only the needed fields move.
     """
-    parsed = pages.withColumn("__v", F.try_parse_json("body"))
+    parsed = pages.withColumn("__v", parse_whole_json("body"))
     quarantine = (parsed.where(F.col("__v").isNull()).drop("__v")
                   .withColumn("reason", F.lit("invalid_json")))
     valid = parsed.where(F.col("__v").isNotNull()).select(

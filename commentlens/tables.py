@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,3 +17,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     Catalyst, so callers should not pre-select columns here.
     """
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there.
+
+    Any other failure is raised: taking it for a missing table would lose data.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
