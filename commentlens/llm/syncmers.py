@@ -77,19 +77,26 @@ def likeness(one: Column, two: Column) -> Column:
 def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` of the next document by descending doc_id; the first follows the last.
 
-    ``docs`` has unique integer ids.  They are cut into blocks, each of which
-    also gets the first document of the block after it.
+    Ids are cut into blocks, and most documents find the next one in their
+    block.  Only the last of each block is joined with the first of the block
+    below, so that all rows are shuffled once.  Null ids come last, and
+    repeated ones follow each other in any order.
     """
-    block = F.floor(F.col("doc_id") / BLOCK_IDS)
-    tops = docs.select("doc_id", block.alias("block")).groupBy("block").agg(F.max("doc_id").alias("doc_id"))
-    order = Window.orderBy("block")
-    hosts = tops.select("doc_id", F.coalesce(F.lead("block").over(order), F.min("block").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("block"))
-    guests = docs.join(hosts, "doc_id").withColumn("guest", F.lit(True))
-    rows = docs.withColumn("block", block).withColumn("guest", F.lit(False)).unionByName(guests)
-    by_block = Window.partitionBy("block").orderBy("guest", F.desc("doc_id"))
-    return (rows.select("*", *(F.lead(c).over(by_block).alias(f"next_{c}") for c in columns))
-            .where("not guest").drop("block", "guest"))
+    block = F.coalesce(F.floor(F.col("doc_id") / BLOCK_IDS), F.lit(-1 << 62))
+    descending, every = Window.orderBy(F.desc("block")), Window.partitionBy()
+    below = docs.select(block.alias("block")).distinct().select(
+        "block", F.coalesce(F.lead("block").over(descending), F.max("block").over(every)).alias("block_below"))
+
+    in_block = Window.partitionBy("block").orderBy(F.desc("doc_id"))
+    following = [f"next_{c}" for c in columns]
+    rows = docs.withColumn("block", block).select(
+        "*", *(F.lead(c).over(in_block).alias(n) for c, n in zip(columns, following, strict=True)),
+        F.lag("block").over(in_block).isNull().alias("is_first"), F.lead("block").over(in_block).isNull().alias("is_last"))
+    firsts = rows.where("is_first").select(F.col("block").alias("block_below"),
+                                           *(F.col(c).alias(n) for c, n in zip(columns, following, strict=True)))
+    lasts = rows.where("is_last").drop(*following).join(below, "block").join(firsts, "block_below")
+    kept = [*docs.columns, *following]
+    return rows.where("not is_last").select(kept).union(lasts.select(kept))
 
 
 def compare_edits(docs: DataFrame) -> DataFrame:
