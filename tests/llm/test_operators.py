@@ -203,3 +203,9 @@ def test_empty_tables(spark, docs):
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string")).count() == 0
     assert conversations.render_conversations(
         spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_next_document_across_gaps_in_ids(spark):
+    ids = [-3, 5, 1030, 5000, 5001, 1 << 40]
+    rows = syncmers.with_next(spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string"), ["text"])
+    assert {r.doc_id: r.next_text for r in rows.collect()} == {i: f"text {ids[k - 1]}" for k, i in enumerate(ids)}
