@@ -19,6 +19,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labelled URLs that training reads at most.
 MAX_TRAINING_URLS = 20_000
 TREES, DEPTH = 10, 3
+#: Host suffixes are counted by hash, so that their table has a fixed size and can be broadcast.
+SUFFIX_BINS = 1 << 14
 LEXICAL = ["length", "host_length", "path_length", "depth", "labels", "digits", "entropy", "parameters",
            "hyphens", "suffix_blocked"]
 
@@ -58,7 +60,7 @@ def matching_rule(rules: tuple[Rule, ...]) -> Column:
 
 
 def with_features(urls: DataFrame) -> DataFrame:
-    """Add the lexical features except ``suffix_blocked``, and the host's last two labels as ``suffix``."""
+    """Add the lexical features except ``suffix_blocked``, and the bin of the host's last two labels as ``suffix``."""
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.char_length(url), F.lit(1))
 
@@ -78,7 +80,7 @@ def with_features(urls: DataFrame) -> DataFrame:
         "entropy": F.aggregate(F.transform(chars, information), F.lit(0.0), lambda a, b: a + b),
         "parameters": count("[?&][^&#]"),
         "hyphens": count("-"),
-        "suffix": F.substring_index("host", ".", -2),
+        "suffix": F.pmod(F.xxhash64(F.substring_index("host", ".", -2)), F.lit(SUFFIX_BINS)),
     })
 
 
@@ -98,7 +100,7 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, max_training: i
     suffixes = (pages.where("label is not null").groupBy("suffix")
                 .agg((F.sum("label") + 1).alias("blocked"), (F.count("*") + 2).alias("seen"))
                 .select("suffix", (F.col("blocked") / F.col("seen")).alias("suffix_blocked")))
-    pages = pages.join(suffixes, "suffix", "left").fillna(0.5, ["suffix_blocked"])
+    pages = pages.join(F.broadcast(suffixes), "suffix", "left").fillna(0.5, ["suffix_blocked"])
     training = (pages.where("label is not null").orderBy(F.xxhash64("url"), "page_id").limit(max_training)
                 .select("label", *LEXICAL).cache())
     both = training.agg(F.count_distinct("label")).head()[0] == 2
