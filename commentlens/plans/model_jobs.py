@@ -44,8 +44,13 @@ def job_params(spark: SparkSession) -> TrainParams:
 MODEL_FORMAT = 1
 
 
+def folder_name(data_dir: str) -> str:
+    """A name for a data folder that does not depend on the working folder; URIs stay as they are."""
+    return data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
+
+
 def model_path(spark: SparkSession, data_dir: str, params: TrainParams) -> str:
-    raw = f"{MODEL_FORMAT}|{os.path.abspath(data_dir)}|{params.key()}"
+    raw = f"{MODEL_FORMAT}|{folder_name(data_dir)}|{params.key()}"
     key = hashlib.sha1(raw.encode()).hexdigest()[:16]
     return f"{store_base(spark)}/models/sentiment-{key}"
 
@@ -55,7 +60,7 @@ _splits: dict[tuple[str, str], DataFrame] = {}
 
 def corpus_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised corpus rows with their split, written once per process."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, folder_name(data_dir))
     with _lock:
         if key not in _splits:
             _splits[key] = preprocess_corpus_splits(spark, data_dir)
@@ -74,7 +79,7 @@ def train_model(spark: SparkSession, data_dir: str, params: TrainParams | None =
     """
     checkpoint_dir(spark)
     params = params or job_params(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), params.key())
+    key = (spark.sparkContext.applicationId, folder_name(data_dir), params.key())
     with _lock:
         if key in _fitted:
             return _fitted[key]

@@ -65,6 +65,15 @@ def test_stream_scoring_equals_batch(spark, small_model, odd, tmp_path):
     assert got == want
 
 
+def test_stored_model_of_a_uri_does_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
+    from commentlens.plans import model_jobs as M
+
+    params, uri = M.job_params(spark), "s3a://bucket/comments"
+    here = M.model_path(spark, uri, params)
+    monkeypatch.chdir(tmp_path)
+    assert M.model_path(spark, uri + "/", params) == here
+
+
 def test_quality_bar_at_sf001(spark, sf001):
     from commentlens.plans import model_jobs as M
 
