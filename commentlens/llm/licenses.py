@@ -1,19 +1,21 @@
-"""Recognising licence texts by the digest of a canonical form.
+"""Recognising licence texts by the digest of a canonical form, and notices by the names in them.
 
-Case, punctuation, line breaks, copyright lines and equivalent spellings do
-not matter to a licence.  Texts are reduced to what does, hashed whole, and
+Case, punctuation, line breaks, copyright statements and equivalent spellings
+do not matter to a licence.  Texts are reduced to what does, hashed whole, and
 joined with the digests of known licences.  All of it is Spark expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm.license_texts import LICENSE_TEXTS
+from commentlens.llm.license_texts import GNU_LICENSES, LICENSE_NAMES, LICENSE_TEXTS
 
 #: Lines that name a holder; they differ from copy to copy.
-COPYRIGHT_LINE = r"(?i)^\s*(\(c\)|©|copyright\b(?! notice)).*$"
+COPYRIGHT_STATEMENT = r"(?m)^ *(©|copyright\b(?! notice)).*$"
 #: Equivalent spellings in canonical text, and the one that is kept.
 SPELLINGS = (
     (r"licence", "license"),
@@ -23,48 +25,74 @@ SPELLINGS = (
     (r"\bmerchantibility\b", "merchantability"),
     (r"\bcopyright owner", "copyright holder"),
     (r"\bv(ersion)? ?(?=[0-9])", "version "),
+    (r"\bhttps\b", "http"),
+    # Addresses, numbers of list items and names of holders differ from copy to copy.
+    (r"\b(51 franklin st(reet)?|59 temple place|675 mass ave)\b[a-z0-9 ]{0,40}?\b(02110 1301|02111 1307|02139)( usa)?\b", ""),
+    (r"\b[1-4] (?=redistributions (of|in) |neither the name|the origin of this|altered source|this notice may)", ""),
+    (r"\bneither the names? of .{1,100}? nor the names of (its|any|their) contributors\b", "neither the name of the holder nor its contributors"),
+    (r"\bthis software is provided by .{1,100}? as is\b", "this software is provided as is"),
+    (r"\bin no event shall .{1,100}? be liable\b", "in no event shall the holder be liable"),
+    # Short licences are the same without their title.
+    (r"^(the )?(mit no attribution|mit|isc|zlib|boost software|0bsd|((simplified|new|modified) )?bsd( (zero|[023]) clause)?"
+     r"( simplified| new or revised)?|(zero|[023]) clause bsd)( license)?( mit( 0)?| isc| version 1 0( august 17th 2003)?)? "
+     r"(?=permission |redistribution and use |this software is provided )", ""),
 )
+_NAMES = "|".join(pattern for _, pattern in LICENSE_NAMES)
+#: A notice in canonical text, with all licences that it names.
+NOTICE = (r"\b(?<!not )(?:(?:licensed|released|distributed|published|available|provided|redistribute it and or modify it"
+          r"|modify this document|covered|governed|subject) (?:under|by|to)|spdx license identifier)"
+          rf"(?: (?:either|both|the|a|an|terms|conditions|of))* (?:(?:{_NAMES})\b(?: (?:and|or)(?: the)? (?=(?:{_NAMES})\b))?)+")
+
 
+def canonical(text: Column) -> Column:
+    """A text in lower case without copyright statements, its words separated by single spaces."""
+    later = F.regexp_replace(F.lower(text), r"(gpl[-v .0-9]*[0-9])\+", "$1 or later")
+    signs = F.regexp_replace(later, r"copyright\s*\(c\)|\(c\)\s*copyright|\(c\)(?=\s*[12][0-9]{3})", " © ")
+    words = F.regexp_replace(F.regexp_replace(signs, r"\r\n?", "\n"), r"[^\p{L}\p{N}\n©]+", " ")
+    words = F.regexp_replace(F.regexp_replace(words, COPYRIGHT_STATEMENT, " "), r"[ \n©]+", " ")
+    return F.trim(reduce(lambda t, s: F.regexp_replace(t, *map(F.lit, s)), SPELLINGS, F.trim(words)))
 
-def canonical_line(line: Column) -> Column:
-    """A line in lower case, its words separated by single spaces; empty for copyright lines."""
-    words = F.regexp_replace(F.lower(F.regexp_replace(line, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " ")
-    for pattern, spelling in SPELLINGS:
-        words = F.regexp_replace(words, pattern, spelling)
-    return F.trim(words)
 
+def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = LICENSE_TEXTS) -> DataFrame:
+    """Digest and identifier of each known text; a small table of fixed size."""
+    known = spark.createDataFrame(list(texts), "license string, text string")
+    return known.select(F.sha2(canonical(F.col("text")), 256).alias("digest"), "license").distinct()
 
-def canonical_lines(text: Column) -> Column:
-    """The canonical lines of a text that are not empty."""
-    return F.filter(F.transform(F.split(text, "[\r\n]+"), canonical_line), lambda line: line != "")
 
+def _named(notice: Column) -> Column:
+    """Identifiers of the licences that a notice names."""
+    def one(identifier: str, pattern: str) -> Column:
+        name = F.regexp_extract(notice, rf"(?<= )(?:{pattern})(?= |$)", 0)
+        found = F.lit(identifier)
+        if identifier in GNU_LICENSES:
+            found = F.concat(found, F.when(name.contains(" later"), "-or-later").otherwise("-only"))
+        return F.when(name != "", found)
 
-def digest(lines: Column) -> Column:
-    return F.sha2(F.array_join(lines, " "), 256)
+    return F.array_compact(F.array(*(one(*name) for name in LICENSE_NAMES)))
 
 
-def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = LICENSE_TEXTS) -> DataFrame:
-    """Digest and identifier of each known text; a small table of fixed size."""
-    known = spark.createDataFrame(list(texts), "license string, text string")
-    return known.select(digest(canonical_lines(F.col("text"))).alias("digest"), "license").distinct()
+def stated_licenses(words: Column) -> Column:
+    """Sorted identifiers of the licences that notices in a canonical text name."""
+    return F.array_sort(F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(words, F.lit(NOTICE), F.lit(0)), _named))))
 
 
 def find_licenses(docs: DataFrame, texts: tuple[tuple[str, str], ...] = LICENSE_TEXTS) -> DataFrame:
-    """Known licences that a document is, or that one of its lines states.
+    """Known licences that a document is, or that notices in it state.
 
     Returns doc_id, digest (of the whole canonical text), license (what the
-    whole text is, else null) and notices (sorted identifiers of single lines
-    that are a known text), one row per doc_id.  Null texts count as empty;
-    rows that repeat a doc_id are taken together.
+    whole text is, else null) and notices (sorted identifiers), one row per
+    doc_id.  A text that is nothing but a notice of one licence counts as that
+    licence; the sample notices in a licence's own text do not count.  Null
+    texts count as empty; rows that repeat a doc_id are taken together.
     """
-    # One row per text to look up: the whole document, and its lines if there are several.
-    units = (docs.select("doc_id", canonical_lines(F.coalesce("text", F.lit(""))).alias("lines"))
-             .select("doc_id", F.posexplode(F.concat(
-                 F.array(digest(F.col("lines"))),
-                 F.transform(F.array_distinct("lines"), lambda line: F.sha2(line, 256)))).alias("at", "digest")))
     known = F.broadcast(known_licenses(docs.sparkSession, texts))
-    whole = F.col("at") == 0
-    return (units.join(known, "digest", "left").where(whole | F.col("license").isNotNull())
-            .groupBy("doc_id")
-            .agg(F.min(F.when(whole, F.col("digest"))).alias("digest"), F.min(F.when(whole, F.col("license"))).alias("license"),
-                 F.array_sort(F.collect_set(F.when(~whole, F.col("license")))).alias("notices")))
+    only_notice = F.col("words").rlike(rf"^(?:this [a-z]+ is )?{NOTICE}$")
+    found = (docs.select("doc_id", canonical(F.coalesce("text", F.lit(""))).alias("words"))
+             .select("doc_id", F.sha2("words", 256).alias("digest"), stated_licenses(F.col("words")).alias("notices"),
+                     only_notice.alias("only_notice"))
+             .join(known, "digest", "left"))
+    notices = F.when(F.col("license").isNull(), F.col("notices")).otherwise(F.array().cast("array<string>"))
+    stated = F.when(F.col("only_notice") & (F.size("notices") == 1), F.get("notices", F.lit(0)))
+    return found.groupBy("doc_id").agg(
+        F.min("digest").alias("digest"), F.min(F.coalesce("license", stated)).alias("license"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(notices)))).alias("notices"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 from itertools import combinations
 
 import pytest
@@ -152,6 +153,41 @@ def test_licenses_despite_spelling(spark):
     assert [(r.license, r.notices) for r in found] == [("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
+def test_whole_license_texts(spark):
+    """Every known text with a made-up holder."""
+    rows, expected = [], []
+    for name, text in licenses.LICENSE_TEXTS:
+        text = text.replace("<year> <copyright holders>", "2020 A. Person").replace("<year> <owner>", "2020 A. Person")
+        if name in ("0BSD", "Zlib"):
+            text = f"Copyright (c) 2020 A. Person\n\n{text}"
+        for width in (None,):
+            rows.append((len(rows), text if width is None else textwrap.fill(text, width, break_long_words=False, break_on_hyphens=False)))
+            expected.append((name, width))
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.license, width) for r, (_, width) in zip(found, expected, strict=True)] == expected
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0",
+            "CC0-1.0", "CC-BY-SA-4.0"} <= {name for name, _ in expected}
+
+
+def test_notices_in_other_wordings(spark):
+    notices = {
+        'Copyright 2020 A. Person\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not': ["Apache-2.0"],
+        "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+        "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any "
+        "later version.": ["GPL-3.0-or-later"],
+        "Distributed under the GNU Lesser General Public License v2.1.": ["LGPL-2.1-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Text. This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Photos: available under CC BY 4.0, see there": ["CC-BY-4.0"],
+        "// SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "Licensed under either of the MIT license or the Apache License, Version 2.0, at your option": ["Apache-2.0", "MIT"],
+        "It is not licensed under the MIT License.": [], "A course on licensing at MIT": [],
+        "Released under the BSD 3-Clause License": ["BSD-3-Clause"],
+    }
+    rows = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    assert [r.notices for r in licenses.find_licenses(rows).orderBy("doc_id").collect()] == list(notices.values())
+
+
 def test_url_rules_and_parts(spark):
     urls = [None, "no scheme", "http://A.Example.NET/en/x?q#f", "http://example.net/de", "http://net", "x://b.org/fr/",
             "http://badexample.com/de/", "http://example.com/de/?a=1", "http://a.b?x/y"]
