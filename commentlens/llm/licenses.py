@@ -14,8 +14,20 @@ from pyspark.sql import functions as F
 
 from commentlens.llm.license_texts import GNU_LICENSES, LICENSE_NAMES, LICENSE_TEXTS
 
-#: Lines that name a holder; they differ from copy to copy.
-COPYRIGHT_STATEMENT = r"(?m)^ *(©|copyright\b(?! notice)).*$"
+#: Words with which licences and notices go on after a copyright statement.
+OPENINGS = ("permission", "redistribution and use", "everyone is permitted", "licensed under", "released under", "notice to user",
+            "contributor s", "gnomovision comes",
+            "this (?:work|software|program|library|file|project|package|font software|source code form) (?:is|comes)")
+_GAP = r"[ \n]+"
+_OPENING = f"(?={_GAP}(?:{'|'.join(OPENINGS).replace(' ', _GAP)})\\b)"
+#: A word of a holder's name; terms of use are none.
+_NAME = rf"{_GAP}(?!(?:not|no|only|except|must|may|without)\b)[\p{{L}}\p{{N}}©]+"
+#: The sign or a year and the holder, who ends where a licence opens, else with a line that is not long; or a holder alone
+#: before such an opening.
+COPYRIGHT_STATEMENT = (
+    rf"(?:(?:\bcopyright{_GAP})?©|\bcopyright(?={_GAP}(?:[12][0-9]{{3}}|year|yyyy)\b))"
+    rf"(?:(?:{_NAME}){{0,30}}?{_OPENING}|(?: +[\p{{L}}\p{{N}}©]+){{0,16}} *(?=\n|$)|(?: +[12][0-9]{{3}}\b)*)"
+    rf"|\bcopyright(?!{_GAP}(?:notices?|holders?|owners?|laws?|licenses?|interest|statements?|and|or)\b)(?:{_NAME}){{1,30}}?{_OPENING}")
 #: Equivalent spellings in canonical text, and the one that is kept.
 SPELLINGS = (
     (r"licence", "license"),

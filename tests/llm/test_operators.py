@@ -153,14 +153,14 @@ def test_licenses_despite_spelling(spark):
     assert [(r.license, r.notices) for r in found] == [("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
-def test_whole_license_texts(spark):
-    """Every known text with a made-up holder."""
+def test_license_texts_at_any_width(spark):
+    """Every known text with a made-up holder, as published, in narrow and wide lines, and on one line."""
     rows, expected = [], []
     for name, text in licenses.LICENSE_TEXTS:
-        text = text.replace("<year> <copyright holders>", "2020 A. Person").replace("<year> <owner>", "2020 A. Person")
+        text = text.replace("<year>", "2020").replace("<copyright holders>", "A. Person").replace("<owner>", "A. Person")
         if name in ("0BSD", "Zlib"):
             text = f"Copyright (c) 2020 A. Person\n\n{text}"
-        for width in (None,):
+        for width in (None, 30, 47, 80, 10**6):
             rows.append((len(rows), text if width is None else textwrap.fill(text, width, break_long_words=False, break_on_hyphens=False)))
             expected.append((name, width))
     found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
@@ -169,6 +169,13 @@ def test_whole_license_texts(spark):
             "CC0-1.0", "CC-BY-SA-4.0"} <= {name for name, _ in expected}
 
 
+def test_copyright_statement_ends_with_the_holder(spark):
+    """Made-up texts on one line: what is not a known licence keeps its words."""
+    texts = ["Copyright (c) 2020 " + "some words of a long text " * 9, "Copyright (c) 2020 " + "other words of a long text " * 9]
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.digest for r in found} | {hashlib.sha256(b"").hexdigest()}) == 3
+
+
 def test_notices_in_other_wordings(spark):
     notices = {
         'Copyright 2020 A. Person\n\nLicensed under the Apache License, Version 2.0 (the "License");\nyou may not': ["Apache-2.0"],
