@@ -48,16 +48,20 @@ def _anchors(units: Column) -> Column:
         runs = F.slice(least, 1, F.greatest(F.size(units) - RUN_UNITS + 1, F.lit(0)))
         return F.filter(F.transform(runs, anchor), lambda x: x.isNotNull())
 
+    def or_whole(found: Column) -> Column:
+        return F.when(F.size(found) > 0, found).otherwise(F.array(F.xxhash64(units)))
+
     pairs = F.zip_with(units, _from(units, 1), lambda a, b: F.xxhash64(a, b))
     return F.when(F.size(units) < RUN_UNITS, F.transform(units, lambda unit: F.xxhash64(unit))).otherwise(
-        _let(pairs, of_pairs))
+        _let(_let(pairs, of_pairs), or_whole))
 
 
 def fingerprint(text: Column) -> Column:
     """The anchors of a text in order, four hexadecimal digits each, with spaces between.
 
-    A text too short for a run has each of its units as an anchor; one
-    without visible characters has an empty fingerprint.
+    A text too short for a run has each of its units as an anchor, and one
+    whose runs are none has all its units together as its only anchor.  Only
+    texts without visible characters have an empty fingerprint.
     """
     units = F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
     digits = F.transform(_let(units, _anchors), lambda x: F.lpad(F.lower(F.hex(x.bitwiseAND(0xFFFF))), 4, "0"))

@@ -153,6 +153,12 @@ def test_licenses_despite_spelling(spark):
     assert [(r.license, r.notices) for r in found] == [("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
+def test_unrelated_short_texts_differ(spark):
+    texts = [" ".join(f"{k}x{at}" for at in range(8 + k % 5)) for k in range(200)]
+    rows = syncmers.compare_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.near_next for r in rows} == {0.0} and len({r.fingerprint for r in rows} - {""}) == len(texts)
+
+
 def test_license_texts_at_any_width(spark):
     """Every known text with a made-up holder, as published, in narrow and wide lines, and on one line."""
     rows, expected = [], []
