@@ -57,14 +57,14 @@ def _anchors(units: Column) -> Column:
 
 
 def fingerprint(text: Column) -> Column:
-    """The anchors of a text in order, four hexadecimal digits each, with spaces between.
+    """The anchors of a text in order, 16 hexadecimal digits each, with spaces between.
 
     A text too short for a run has each of its units as an anchor, and one
     whose runs are none has all its units together as its only anchor.  Only
     texts without visible characters have an empty fingerprint.
     """
     units = F.regexp_extract_all(text, F.lit(UNIT), F.lit(0))
-    digits = F.transform(_let(units, _anchors), lambda x: F.lpad(F.lower(F.hex(x.bitwiseAND(0xFFFF))), 4, "0"))
+    digits = F.transform(_let(units, _anchors), lambda x: F.lpad(F.lower(F.hex(x)), 16, "0"))
     return F.array_join(digits, " ")
 
 
@@ -111,7 +111,9 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     document).  A null text counts as empty; other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = with_next(texts.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
+    # Anchors do not compress, so they are computed again for the next text rather than shuffled with it.
+    texts = (with_next(texts, ["text"]).withColumn("fingerprint", fingerprint(F.col("text")))
+             .withColumn("next_fingerprint", fingerprint(F.col("next_text"))))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars") - half), F.substring("next_text", F.lit(1), half))
     return (texts.withColumn("n_chars", F.char_length("text"))

@@ -159,6 +159,12 @@ def test_unrelated_short_texts_differ(spark):
     assert {r.near_next for r in rows} == {0.0} and len({r.fingerprint for r in rows} - {""}) == len(texts)
 
 
+def test_unrelated_long_texts_differ(spark):
+    texts = [" ".join(f"{k}x{at}" for at in range(100_000)) for k in range(2)]
+    rows = syncmers.compare_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.near_next for r in rows} == {0.0}
+
+
 def test_license_texts_at_any_width(spark):
     """Every known text with a made-up holder, as published, in narrow and wide lines, and on one line."""
     rows, expected = [], []
