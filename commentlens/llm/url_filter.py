@@ -1,8 +1,9 @@
 """Judging URLs by host rules, and the rest by boosted trees on their spelling.
 
 The trees learn from the URLs that a rule decides.  Features are Spark
-expressions: lengths, depth, share of digits, character entropy, numbers of
-parameters, and how often URLs of the same host suffix were blocked.
+expressions: lengths, depth, share of digits, character entropy and numbers of
+parameters.  What other rules say about the same host suffix shifts the score
+afterwards: trees that saw it would learn the rules' labels from it.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Labelled URLs that training reads at most.
 MAX_TRAINING_URLS = 20_000
 TREES, DEPTH = 10, 3
-#: Host suffixes are counted by hash, so that their table has a fixed size and can be broadcast.
-SUFFIX_BINS = 1 << 14
+#: Parts in which URLs of one host suffix are joined with its counts, so that a frequent one does not fill a task.
+SUFFIX_PARTS = 32
 LEXICAL = ["length", "host_length", "path_length", "depth", "labels", "digits", "entropy", "parameters",
-           "hyphens", "suffix_blocked"]
+           "hyphens"]
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def matching_rule(rules: tuple[Rule, ...]) -> Column:
 
 
 def with_features(urls: DataFrame) -> DataFrame:
-    """Add the lexical features except ``suffix_blocked``, and the bin of the host's last two labels as ``suffix``."""
+    """Add the lexical features, and the host's last two labels as ``suffix``."""
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.char_length(url), F.lit(1))
 
@@ -69,7 +70,10 @@ def with_features(urls: DataFrame) -> DataFrame:
         return -share * F.log2(share)
 
     chars = F.array_distinct(F.regexp_extract_all(url, F.lit("(?s)."), F.lit(0)))
-    count = lambda pattern: F.regexp_count(url, F.lit(pattern)).cast("double")
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(url, F.lit(pattern)).cast("double")
+
     return urls.withColumns({
         "length": F.char_length(url).cast("double"),
         "host_length": F.char_length("host").cast("double"),
@@ -80,10 +84,25 @@ def with_features(urls: DataFrame) -> DataFrame:
         "entropy": F.aggregate(F.transform(chars, information), F.lit(0.0), lambda a, b: a + b),
         "parameters": count("[?&][^&#]"),
         "hyphens": count("-"),
-        "suffix": F.pmod(F.xxhash64(F.substring_index("host", ".", -2)), F.lit(SUFFIX_BINS)),
+        "suffix": F.substring_index("host", ".", -2),
     })
 
 
+def with_suffix_odds(pages: DataFrame) -> DataFrame:
+    """Add ``suffix_odds``: rules that block URLs of the same suffix to rules that allow some, each plus one.
+
+    The rule that decides a URL does not count for it.
+    """
+    counts = (pages.where("label is not null").groupBy("suffix", "rule").agg(F.max("label").alias("blocks"))
+              .groupBy("suffix").agg(F.sum("blocks").alias("blocking"), F.sum(1 - F.col("blocks")).alias("allowing"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SUFFIX_PARTS - 1)))))
+    odds = ((F.col("blocking") - F.coalesce("label", F.lit(0.0)) + 1)
+            / (F.col("allowing") - F.coalesce(1 - F.col("label"), F.lit(0.0)) + 1))
+    part = F.pmod(F.xxhash64("page_id", "url"), F.lit(SUFFIX_PARTS)).cast("int")
+    return (pages.withColumn("part", part).join(counts, ["suffix", "part"], "left")
+            .withColumn("suffix_odds", F.coalesce(odds, F.lit(1.0))).drop("part", "blocking", "allowing"))
+
+
 def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, max_training: int = MAX_TRAINING_URLS) -> DataFrame:
     """Block or allow every URL of ``urls`` (page_id, url).
 
@@ -97,10 +116,6 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, max_training: i
     blocked = [r.name for r in rules if r.block]
     pages = with_features(pages.withColumn(
         "label", F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocked).cast("double"))))
-    suffixes = (pages.where("label is not null").groupBy("suffix")
-                .agg((F.sum("label") + 1).alias("blocked"), (F.count("*") + 2).alias("seen"))
-                .select("suffix", (F.col("blocked") / F.col("seen")).alias("suffix_blocked")))
-    pages = pages.join(F.broadcast(suffixes), "suffix", "left").fillna(0.5, ["suffix_blocked"])
     training = (pages.where("label is not null").orderBy(F.xxhash64("url"), "page_id").limit(max_training)
                 .select("label", *LEXICAL).cache())
     both = training.agg(F.count_distinct("label")).head()[0] == 2
@@ -108,7 +123,10 @@ def judge_urls(urls: DataFrame, rules: tuple[Rule, ...] = RULES, max_training: i
     if both:
         vectors = VectorAssembler(inputCols=LEXICAL, outputCol="features")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, seed=1).fit(vectors.transform(training))
-        pages = trees.transform(vectors.transform(pages)).withColumn("block_score", vector_to_array("probability")[1])
+        pages = trees.transform(vectors.transform(with_suffix_odds(pages)))
+        spelling = vector_to_array("probability")[1]
+        weight = spelling * F.col("suffix_odds")
+        pages = pages.withColumn("block_score", weight / (weight + 1 - spelling))
     else:
         pages = pages.withColumn("block_score", F.lit(0.0))
     training.unpersist()

@@ -219,6 +219,24 @@ def test_url_rules_and_parts(spark):
     assert verdicts == {"example.net/en/": "allow", "net/": "block", "org/fr/": "allow", "example.com/de/": "block"}
 
 
+def test_every_suffix_has_its_own_odds(spark):
+    """More made-up domains than any small table holds: even ones are blocked, and each has a URL without a rule."""
+    rows = [(k, f"u{k}", f"d{k // 2}.com", *((None, None) if k % 2 else (f"r{k}", float(k % 4 == 0)))) for k in range(80_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, suffix string, rule string, label double")
+    found = url_filter.with_suffix_odds(pages).select(
+        F.when(F.col("label").isNotNull(), "own").when(F.col("page_id") % 4 == 1, "blocked").otherwise("allowed").alias("of"),
+        "suffix_odds").distinct().collect()
+    assert {tuple(r) for r in found} == {("own", 1.0), ("blocked", 2.0), ("allowed", 0.5)}
+
+
+def test_urls_of_a_rule_left_out(spark):
+    """Made-up hosts: blocked ones have long names with hyphens, whatever their domain."""
+    urls = [f"http://{'buy-cheap-pills-now' if d % 2 else 'news'}{k}.d{d}.com/a" for d in range(6) for k in range(60)]
+    rules = tuple(url_filter.Rule(f"d{d}.com", "/", d % 2 == 1) for d in range(4))
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules)
+    assert {(r.host.split(".")[1], r.verdict) for r in rows.where("rule is null").collect()} == {("d4", "allow"), ("d5", "block")}
+
+
 def test_only_maximal_conversations_stay(spark, monkeypatch):
     """Snapshots of made-up chats: 1 is a prefix of 2, 3 repeats 2, 4 has another second turn."""
     turns = ["hi", "hello", "bye", None]
