@@ -31,8 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    return without(docs, near_duplicates.group_near_duplicates(docs).where("component_id <> doc_id"))
+    """The document with the smallest id of each near-duplicate group, once if its row is repeated."""
+    kept = without(docs, near_duplicates.group_near_duplicates(docs).where("component_id <> doc_id"))
+    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from commentlens.llm import (contamination, conversations, licenses, near_duplicates, packing, syncmers, token_counts,
                              toxicity, url_filter, warc)
 
@@ -93,6 +94,12 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r.n_shingles, r.component_id) for r in found] == jaccard_groups(texts)
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, LONG), (1, LONG), (2, LONG), (3, "another text"), (3, "another text")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(tuple(r) for r in kept.collect()) == [rows[0], rows[3]]
+
+
 def test_contamination_marks_whole_windows(spark, docs):
     items = [("b", " ".join(WORDS[10:24])), ("a", "ONE, two!"), ("c", None), ("d", "..."), ("b", "never seen")]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
