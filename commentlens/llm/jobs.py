@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from commentlens.llm import (contamination, conversations, licenses, near_duplicates, packing, syncmers, token_counts,
-                             toxicity, url_filter)
+from commentlens.llm import (collocations, contamination, conversations, licenses, near_duplicates,
+                             packing, quality, syncmers, token_counts, toxicity, url_filter)
 from commentlens.tables import read_table
 
 
@@ -21,9 +21,9 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def held_out() -> F.Column:
-    """Whether a document is kept from training: one in five, by its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def held_out(share: int = 5, part: int = 0) -> F.Column:
+    """Whether a document is kept from training: one in ``share``, by its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % share == part
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,16 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block or allow every page by its URL."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"))
+
+
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by a model that learns from three quarters of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.train(docs, read_table(spark, data_dir, "labels").where(~held_out(4, 2)))
+    return quality.score_texts(docs, model).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best 2,000 phrases of every language."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"))
