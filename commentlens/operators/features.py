@@ -9,12 +9,19 @@ that combines map-side, then a top-k.  The fitted vocabulary is bounded by
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from commentlens.operators.boosting import SparseRows
+
 TOKEN_PATTERN = r"(?U)\w\w+"
+WORD = re.compile(r"\w\w+")
 
 
 def tokens(text) -> Column:
@@ -62,11 +69,6 @@ def spread(df: DataFrame, id_col: str = "line_no") -> DataFrame:
     return df.repartition(id_col)
 
 
-def with_terms(df: DataFrame, text_col: str = "text", out: str = "terms", n_max: int = 3) -> DataFrame:
-    """Add the array of a text's terms (repeats kept), for vectorising."""
-    return df.withColumn("__toks", tokens(text_col)).withColumn(out, ngrams("__toks", n_max)).drop("__toks")
-
-
 def term_statistics(terms: DataFrame) -> DataFrame:
     """Corpus ``total`` count and document count ``df`` per term from (id, term, tf)."""
     return terms.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
@@ -112,7 +114,7 @@ def transform_tfidf(df: DataFrame, vocab_idf: DataFrame, text_col: str = "text",
 
 @dataclass
 class Vectorizer:
-    """A fitted vocabulary with idf, applied as Spark ML stages on the JVM."""
+    """A fitted vocabulary with idf, applied to batches of texts."""
 
     terms: list[str]
     idf: list[float]
@@ -128,18 +130,25 @@ class Vectorizer:
             [(t, i, v) for i, (t, v) in enumerate(zip(self.terms, self.idf))],
             "term string, idx int, idf double")
 
-    def transform(self, df: DataFrame, text_col: str = "text", out: str = "features") -> DataFrame:
-        """Add a sparse unit-length TF-IDF vector of ``text_col``."""
-        from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-        from pyspark.ml.linalg import Vectors
-
-        with_t = with_terms(df, text_col, "__terms", self.n_max)
-        if not self.terms:
-            raise ValueError("the vocabulary is empty")
-        counts = CountVectorizerModel.from_vocabulary(self.terms, inputCol="__terms", outputCol="__tf")
-        scaled = ElementwiseProduct(scalingVec=Vectors.dense(self.idf), inputCol="__tf", outputCol="__tfidf")
-        norm = Normalizer(p=2.0, inputCol="__tfidf", outputCol=out)
-        return norm.transform(scaled.transform(counts.transform(with_t))).drop("__terms", "__tf", "__tfidf")
+    def rows(self, texts: Iterable[str | None], lemmas: dict[str, str] | None = None) -> SparseRows:
+        """Unit-length TF-IDF weights of normalised texts; ``lemmas`` replaces space-separated tokens first."""
+        index = {term: k for k, term in enumerate(self.terms)}
+        starts, columns, weights = [0], [], []
+        for text in texts:
+            if lemmas and text:
+                text = " ".join([lemmas.get(t, t) for t in text.split(" ")])
+            words = WORD.findall(text or "")
+            counts: dict[int, int] = {}
+            for n in range(1, self.n_max + 1):
+                for gram in words if n == 1 else map(" ".join, zip(*(words[k:] for k in range(n)))):
+                    if gram in index:
+                        counts[index[gram]] = counts.get(index[gram], 0) + 1
+            own = [tf * self.idf[k] for k, tf in counts.items()]
+            norm = math.sqrt(sum(w * w for w in own))
+            columns += counts
+            weights += [w / norm for w in own]
+            starts.append(len(columns))
+        return SparseRows(np.array(starts), np.array(columns, np.int64), np.array(weights, np.float32))
 
 
 def class_weights(df: DataFrame, label_col: str = "category") -> DataFrame:

@@ -74,9 +74,9 @@ def build_lemma_table(lexicon: DataFrame, exceptions: DataFrame,
 class Lemmatizer:
     """Applies noun lemmas to tokens or to space-joined text.
 
-    Build it with :meth:`from_tables`; it holds the lexicon and the lemmas
-    of the irregular forms as literals when they are small enough, and the
-    form-to-lemma table otherwise.
+    Build it with :meth:`from_tables`; it holds the form-to-lemma table, and
+    the lexicon and the lemmas of the irregular forms as literals too when
+    they are small enough.
     """
 
     lexicon: list[str] | None
@@ -93,11 +93,12 @@ class Lemmatizer:
             return cls([], {}, None, tuple(rules))
         if exceptions is None:
             exceptions = lexicon.sparkSession.createDataFrame([], "form string, lemma string")
+        table = build_lemma_table(lexicon, exceptions, rules)
         # The size check rides on the collect: at most max + 1 rows come back.
         lex_rows = lexicon.select("lemma").limit(max_lexicon + 1).collect()
         exc_rows = exceptions.select("form", "lemma").limit(max_exceptions + 1).collect()
         if len(lex_rows) > max_lexicon or len(exc_rows) > max_exceptions:
-            return cls(None, None, build_lemma_table(lexicon, exceptions, rules), tuple(rules))
+            return cls(None, None, table, tuple(rules))
         words = sorted({r[0] for r in lex_rows if r[0]})
         lex_set = set(words)
         grouped: dict[str, set[str]] = {}
@@ -107,11 +108,24 @@ class Lemmatizer:
         for form, lemmas in grouped.items():
             found = [c for c in lemmas | {form} if c in lex_set]
             exc_lemmas[form] = min(found, key=lambda c: (len(c), c)) if found else form
-        return cls(words, exc_lemmas, None, tuple(rules))
+        return cls(words, exc_lemmas, table, tuple(rules))
 
     @property
     def inline(self) -> bool:
-        return self.table is None
+        return self.lexicon is not None
+
+    def relevant(self, words: list[str]) -> dict[str, str]:
+        """The lemmas of all forms that matter to a text's counts of ``words``.
+
+        Those are forms that hold one of the words or whose lemma does: a few
+        for each word, whatever the size of the lexicon.
+        """
+        if self.table is None or not words:
+            return {}
+        known = self.table.sparkSession.createDataFrame([(w,) for w in words], "word string")
+        runs = F.regexp_extract_all(F.concat_ws(" ", "form", "lemma"), F.lit(r"(?U)\w+"), 0)
+        held = self.table.select("form", "lemma", F.explode(runs).alias("word")).join(F.broadcast(known), "word", "left_semi")
+        return {r.form: r.lemma for r in held.select("form", "lemma").distinct().collect()}
 
     def sql(self, var: str = "t") -> str:
         """SQL text of the lemma of the token variable ``var`` (inline form only).

@@ -1,159 +1,144 @@
 """The sentiment model: TF-IDF features and class-weighted boosted trees.
 
-Three binary gradient-boosted tree models (one per label, each against the
-rest) are fitted on the same cached features, in parallel Spark jobs, with
-balanced class weights.  Scoring normalises text, vectorises it with the
-stored vocabulary and applies the three models as JVM transformers; the
-label with the highest probability wins (ties go to the lower label).  No
-Python code runs per row.
+Vocabulary, idf and class weights are fitted on all training rows by Spark.
+The trees grow in one task, on all rows up to a stated bound: a round's trees
+need those of the rounds before, and labelled comments reduced to their known
+terms are small.  Scoring cleans text on the JVM, then finds terms and walks
+the trees for a whole Arrow batch at once, so it needs no shuffle and works in
+streams as well.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators import features as FX
+from commentlens.operators.boosting import Growth, Trees, fit_trees
 from commentlens.operators.lemmas import Lemmatizer
 from commentlens.operators.normalize import with_normalized
 from commentlens.tables import read_if_present
 
 LABELS = (-1, 0, 1)
+TREE_SCHEMA = ("tree int, feature array<bigint>, threshold array<float>, left array<bigint>, right array<bigint>, "
+               "value array<double>, base array<double>")
+_TREE_COLUMNS = ("feature", "threshold", "left", "right", "value")
 
 
 @dataclass
 class TrainParams:
-    """Training settings; the defaults are the production model's."""
+    """Training settings; the defaults are the production model's.
+
+    The trees grow on at most ``max_rows`` training rows, chosen by a hash of
+    their id.
+    """
 
     max_features: int = 10_000
     ngram_max: int = 3
-    step_size: float = 0.09
-    max_depth: int = 20
-    max_iter: int = 367
-    min_instances_per_node: int = 20
-    max_bins: int = 32
-    seed: int = 42
-    checkpoint_interval: int = 10
+    max_rows: int = 1_000_000
+    growth: Growth = field(default_factory=Growth)
 
     def key(self) -> str:
         return json.dumps(asdict(self), sort_keys=True)
 
+    @classmethod
+    def from_key(cls, key: str) -> "TrainParams":
+        raw = json.loads(key)
+        return cls(**raw | {"growth": Growth(**raw["growth"])})
+
 
 @dataclass
 class SentimentModel:
-    """A fitted vocabulary with idf, the lexicons used to normalise, and the trees."""
+    """A fitted vocabulary with idf, the lemmas that lead to its words, and the trees."""
 
     vectorizer: FX.Vectorizer
-    lemmatizer: Lemmatizer
-    classifiers: dict = field(default_factory=dict)
+    lemmas: dict[str, str]
+    trees: Trees
     params: TrainParams = field(default_factory=TrainParams)
 
-    def features(self, df: DataFrame, text_col: str = "text", normalized: bool = False,
-                 out: str = "features") -> DataFrame:
-        """Add the TF-IDF vector of ``text_col``; null text counts as ''."""
-        if not normalized and not self.lemmatizer.inline:
-            raise ValueError("scoring needs a lexicon small enough to inline")
-        text = F.coalesce(F.col(text_col), F.lit(""))
-        staged = (df.withColumn("__norm", text) if normalized
-                  else with_normalized(df, text, "__norm", self.lemmatizer))
-        return self.vectorizer.transform(staged, "__norm", out).drop("__norm")
-
     def predict(self, df: DataFrame, text_col: str = "text", out: str = "sentiment",
                 normalized: bool = False) -> DataFrame:
-        """Add ``out`` in {-1, 0, 1} for every row; other columns pass through."""
-        scored = self.features(df, text_col, normalized, "__features")
-        probs = []
-        for label in LABELS:
-            model = self.classifiers[label].copy()
-            tag = f"{label}".replace("-", "m")
-            model.setFeaturesCol("__features").setProbabilityCol(f"__p{tag}") \
-                 .setRawPredictionCol(f"__r{tag}").setPredictionCol(f"__y{tag}")
-            scored = model.transform(scored)
-            probs.append(f"__p{tag}")
-        from pyspark.ml.functions import vector_to_array
-        arr = F.array(*[vector_to_array(F.col(p))[1] for p in probs])
-        best = F.array_position(arr, F.array_max(arr)).cast("int") - 2
-        drop = [c for c in scored.columns if c.startswith("__")]
-        return scored.withColumn(out, best).drop(*drop)
+        """Add ``out`` in {-1, 0, 1} for every row; other columns pass through and null text counts as ''."""
+        vectorizer, trees, lemmas = self.vectorizer, self.trees, None if normalized else self.lemmas
+
+        def label(texts: pd.Series) -> pd.Series:
+            sums = trees.sums(vectorizer.rows(texts, lemmas), len(vectorizer.terms))
+            return pd.Series(np.array(LABELS, np.int32)[sums.argmax(axis=1)])
+
+        labelled = F.pandas_udf(label, "int")
+        text = F.coalesce(F.col(text_col), F.lit(""))
+        staged = df.withColumn("__text", text) if normalized else with_normalized(df, text, "__text")
+        return staged.withColumn(out, labelled("__text")).drop("__text")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        if not self.lemmatizer.inline:
-            raise ValueError("a model with a lexicon beyond the inline bound cannot be stored")
-        self.vectorizer.table(spark).write.mode("overwrite").parquet(f"{path}/vocabulary")
-        lex = self.lemmatizer.lexicon or []
-        spark.createDataFrame([(w,) for w in lex], "lemma string").write.mode("overwrite") \
-            .parquet(f"{path}/noun_lexicon")
-        exc = sorted((self.lemmatizer.exception_lemmas or {}).items())
-        spark.createDataFrame(exc, "form string, lemma string").write.mode("overwrite") \
-            .parquet(f"{path}/lemma_exceptions")
-        for label, model in self.classifiers.items():
-            model.write().overwrite().save(f"{path}/classifier_{label}")
-        spark.createDataFrame([(self.params.key(), self.vectorizer.n_max)], "params string, ngram_max int") \
-            .write.mode("overwrite").parquet(f"{path}/params")
-        spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").parquet(f"{path}/_state")
+        """Store the model as tables in a new folder."""
+        self.vectorizer.table(spark).write.parquet(f"{path}/vocabulary")
+        spark.createDataFrame(sorted(self.lemmas.items()), "form string, lemma string").write.parquet(f"{path}/lemmas")
+        base = self.trees.base.tolist()
+        columns = [getattr(self.trees, c).tolist() for c in _TREE_COLUMNS]
+        spark.createDataFrame([(k, *tree, base) for k, tree in enumerate(zip(*columns, strict=True))],
+                              TREE_SCHEMA).write.parquet(f"{path}/trees")
+        spark.createDataFrame([(self.params.key(),)], "params string").write.parquet(f"{path}/params")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SentimentModel":
-        from pyspark.ml.classification import GBTClassificationModel
-        meta = spark.read.parquet(f"{path}/params").first()
-        params = TrainParams(**json.loads(meta.params))
-        vec = FX.Vectorizer.from_table(spark.read.parquet(f"{path}/vocabulary"), meta.ngram_max)
-        lem = Lemmatizer.from_tables(spark.read.parquet(f"{path}/noun_lexicon"),
-                                     spark.read.parquet(f"{path}/lemma_exceptions"))
-        models = {label: GBTClassificationModel.load(f"{path}/classifier_{label}") for label in LABELS}
-        return cls(vec, lem, models, params)
+        params = TrainParams.from_key(spark.read.parquet(f"{path}/params").first().params)
+        vectorizer = FX.Vectorizer.from_table(spark.read.parquet(f"{path}/vocabulary"), params.ngram_max)
+        lemmas = {r.form: r.lemma for r in spark.read.parquet(f"{path}/lemmas").collect()}
+        return cls(vectorizer, lemmas, _trees(spark.read.parquet(f"{path}/trees")), params)
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
-        state = read_if_present(spark, f"{path}/_state")
-        return state is not None and state.count() == 1
+        """Whether a whole model is stored at ``path``: its settings are written last."""
+        return read_if_present(spark, f"{path}/params") is not None
 
 
-def weight_column(weights: dict, label_col: str = "category"):
-    expr = None
-    for label, w in weights.items():
-        cond = F.col(label_col) == F.lit(label)
-        expr = F.when(cond, F.lit(float(w))) if expr is None else expr.when(cond, F.lit(float(w)))
-    return expr.otherwise(F.lit(0.0))
+def _trees(table: DataFrame) -> Trees:
+    """The trees of a model, a row each; their number and size are bounded by its settings."""
+    rows = table.orderBy("tree").collect()
+    kinds = (np.int64, np.float32, np.int64, np.int64, float)
+    return Trees(*(np.array([r[c] for r in rows], kind) for c, kind in zip(_TREE_COLUMNS, kinds, strict=True)),
+                 np.array(rows[0]["base"]))
 
 
 def fit_sentiment_model(train: DataFrame, lemmatizer: Lemmatizer, params: TrainParams | None = None,
                         text_col: str = "text", label_col: str = "category",
                         id_col: str = "line_no") -> SentimentModel:
-    """Fit vocabulary, idf, class weights and the three tree models on ``train``.
+    """Fit vocabulary, idf, class weights and trees on ``train``.
 
     ``train`` holds normalised text (null counts as '') and a label per row;
-    everything is fitted on these rows only.  The feature table is
-    checkpointed once and shared by the three fits.
+    everything is fitted on these rows only.  ``lemmatizer`` is what their text
+    was normalised with.
     """
     params = params or TrainParams()
-    spark = train.sparkSession
-    rows = FX.spread(train.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                                  F.col(label_col).alias("label")), id_col)
+    rows = FX.spread(train.where(F.col(label_col).isin(*LABELS)).select(
+        id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(label_col).alias("label")), id_col)
     rows = rows.checkpoint(eager=True)
     n_docs = rows.count()
     vocab = FX.fit_vocabulary(FX.extract_terms(rows, "text", id_col, params.ngram_max), params.max_features)
     vectorizer = FX.Vectorizer.from_table(FX.fit_idf(vocab, n_docs), params.ngram_max)
+    if not vectorizer.terms:
+        raise ValueError("the training rows hold no words")
     weights = {r["label"]: r["weight"] for r in FX.class_weights(rows, "label").collect()}
-    feats = (vectorizer.transform(rows, "text", "features")
-             .select("features", "label", weight_column(weights, "label").alias("weight"))
-             .checkpoint(eager=True))
-
-    from pyspark.ml.classification import GBTClassifier
-
-    def fit(label):
-        data = feats.withColumn("y", (F.col("label") == F.lit(label)).cast("double"))
-        gbt = GBTClassifier(featuresCol="features", labelCol="y", weightCol="weight",
-                            stepSize=params.step_size, maxDepth=params.max_depth, maxIter=params.max_iter,
-                            minInstancesPerNode=params.min_instances_per_node, maxBins=params.max_bins,
-                            seed=params.seed, cacheNodeIds=True,
-                            checkpointInterval=params.checkpoint_interval, maxMemoryInMB=512)
-        return label, gbt.fit(data)
-
-    with ThreadPoolExecutor(max_workers=len(LABELS)) as pool:
-        models = dict(pool.map(fit, LABELS))
-    return SentimentModel(vectorizer, lemmatizer, models, params)
+    chosen = rows if n_docs <= params.max_rows else rows.orderBy(F.xxhash64(id_col), id_col).limit(params.max_rows)
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by("id")
+        labels = table["label"].to_numpy()
+        trees = fit_trees(vectorizer.rows(table["text"].to_pylist()), labels - LABELS[0],
+                          np.array([weights[k] for k in labels.tolist()]), len(LABELS), params.growth)
+        n = len(trees.feature)
+        columns = [pa.array(list(getattr(trees, c))) for c in _TREE_COLUMNS]
+        yield pa.RecordBatch.from_arrays([pa.array(range(n), pa.int32()), *columns, pa.array([trees.base] * n)],
+                                         names=["tree", *_TREE_COLUMNS, "base"])
+
+    grown = chosen.select(F.col(id_col).alias("id"), "text", "label").repartition(1).mapInArrow(grow, TREE_SCHEMA)
+    words = sorted({w for term in vectorizer.terms for w in term.split(" ")})
+    return SentimentModel(vectorizer, lemmatizer.relevant(words), _trees(grown.checkpoint(eager=True)), params)

@@ -1,16 +1,8 @@
 """Training, evaluation and scoring jobs around the stored sentiment model.
 
-A model is stored under the shared store folder, keyed by the training data
-folder and the training settings.  Scoring jobs load it from there once per
-process (training it first if no job has stored it yet), so a data folder
-is trained on once however many jobs score with it.
-
-The jobs train with the production learning rate, features and class
-weighting, but with 60 boosting rounds of depth at most 6 unless the session
-sets ``commentlens.train.maxIter`` and ``commentlens.train.maxDepth``
-(the library defaults, 367 and 20, are the production setting).  Spark's tree learner bins every row densely over
-all 10,000 features, which makes the full setting hours of work on a few
-cores.
+Every training job stores its fit as a new version, under the shared store
+folder and keyed by the data folder and the training settings.  Scoring jobs
+load the newest version, training one first if there is none.
 """
 
 from __future__ import annotations
@@ -34,14 +26,9 @@ from commentlens.tables import read_if_present, read_table
 _loaded: dict[str, SentimentModel] = {}
 _lock = threading.Lock()
 
-
-def job_params(spark: SparkSession) -> TrainParams:
-    return TrainParams(max_iter=int(spark.conf.get("commentlens.train.maxIter", "60")),
-                       max_depth=int(spark.conf.get("commentlens.train.maxDepth", "6")))
-
-
 # Bumped whenever stored models stop being readable by, or equal to, the current code.
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
+VERSION_SCHEMA = "path string, stored_at timestamp"
 
 
 def folder_name(data_dir: str) -> str:
@@ -49,79 +36,64 @@ def folder_name(data_dir: str) -> str:
     return data_dir.rstrip("/") if ":/" in data_dir else os.path.abspath(data_dir)
 
 
-def model_path(spark: SparkSession, data_dir: str, params: TrainParams) -> str:
-    raw = f"{MODEL_FORMAT}|{folder_name(data_dir)}|{params.key()}"
-    key = hashlib.sha1(raw.encode()).hexdigest()[:16]
-    return f"{store_base(spark)}/models/sentiment-{key}"
-
-
-_splits: dict[tuple[str, str], DataFrame] = {}
-
-
-def corpus_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised corpus rows with their split, written once per process."""
-    key = (spark.sparkContext.applicationId, folder_name(data_dir))
-    with _lock:
-        if key not in _splits:
-            _splits[key] = preprocess_corpus_splits(spark, data_dir)
-        return _splits[key]
+def model_folder(spark: SparkSession, data_dir: str, params: TrainParams | None = None) -> str:
+    """Where the versions of a data folder's model lie."""
+    raw = f"{MODEL_FORMAT}|{folder_name(data_dir)}|{(params or TrainParams()).key()}"
+    return f"{store_base(spark)}/models/sentiment-{hashlib.sha1(raw.encode()).hexdigest()[:16]}"
 
 
-_fitted: dict[tuple[str, str, str], SentimentModel] = {}
+def newest_version(spark: SparkSession, data_dir: str, params: TrainParams | None = None) -> str | None:
+    """The path of the model stored last, or None."""
+    versions = read_if_present(spark, f"{model_folder(spark, data_dir, params)}/versions", VERSION_SCHEMA)
+    newest = versions.orderBy(F.desc("stored_at"), "path").first() if versions else None
+    return newest.path if newest else None
 
 
-def train_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None,
-                splits: DataFrame | None = None) -> SentimentModel:
-    """Fit a model on the 'train' rows of the normalised corpus (in memory).
+def train_model(spark: SparkSession, data_dir: str, splits: DataFrame, params: TrainParams | None = None) -> str:
+    """Fit a model on the 'train' rows of the normalised corpus and store it as the newest version.
 
-    A process fits each data folder and setting once; later jobs in the
-    same process reuse that fit.
+    The version is listed only once it is stored whole.  Returns its path.
     """
     checkpoint_dir(spark)
-    params = params or job_params(spark)
-    key = (spark.sparkContext.applicationId, folder_name(data_dir), params.key())
-    with _lock:
-        if key in _fitted:
-            return _fitted[key]
-    splits = splits if splits is not None else corpus_splits(spark, data_dir)
     model = fit_sentiment_model(splits.where(F.col("split") == "train"), load_lemmatizer(spark, data_dir), params)
-    with _lock:
-        return _fitted.setdefault(key, model)
+    folder = model_folder(spark, data_dir, params)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    model.save(spark, path)
+    spark.createDataFrame([(path, datetime.now(timezone.utc))], VERSION_SCHEMA).write.mode("append").parquet(f"{folder}/versions")
+    return path
 
 
-def stored_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None) -> SentimentModel:
-    """The stored model of a data folder, loaded once per process; trained if absent."""
-    params = params or job_params(spark)
-    path = model_path(spark, data_dir, params)
+def load_model(spark: SparkSession, path: str) -> SentimentModel:
+    """A stored model, read once per process."""
     with _lock:
         if path in _loaded:
             return _loaded[path]
-    if not SentimentModel.exists(spark, path):
-        train_model(spark, data_dir, params).save(spark, path)
     model = SentimentModel.load(spark, path)
     with _lock:
         return _loaded.setdefault(path, model)
 
 
-def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus_splits(spark, data_dir).where(F.col("split") == "test")
+def stored_version(spark: SparkSession, data_dir: str, params: TrainParams | None = None) -> str:
+    """The path of the newest stored model; trained now if there is none."""
+    return newest_version(spark, data_dir, params) or train_model(
+        spark, data_dir, preprocess_corpus_splits(spark, data_dir), params)
+
+
+def stored_model(spark: SparkSession, data_dir: str, params: TrainParams | None = None) -> SentimentModel:
+    return load_model(spark, stored_version(spark, data_dir, params))
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the 'train' split, store the model, and predict the 'test' rows."""
-    params = job_params(spark)
-    splits = corpus_splits(spark, data_dir)
-    model = train_model(spark, data_dir, params, splits)
-    path = model_path(spark, data_dir, params)
-    if not SentimentModel.exists(spark, path):
-        model.save(spark, path)
+    splits = preprocess_corpus_splits(spark, data_dir)
+    model = load_model(spark, train_model(spark, data_dir, splits))
     pred = model.predict(splits.where(F.col("split") == "test"), "text", normalized=True)
     return pred.select("line_no", F.col("category").alias("actual"), F.col("sentiment").alias("predicted"))
 
 
-def _evaluate(spark: SparkSession, data_dir: str, model: SentimentModel, path: str) -> DataFrame:
+def _evaluate(spark: SparkSession, path: str, splits: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
-    pred = (model.predict(_test_rows(spark, data_dir), "text", normalized=True)
+    pred = (load_model(spark, path).predict(splits.where(F.col("split") == "test"), "text", normalized=True)
             .select(F.lit("test").alias("run_id"), F.col("category").alias("actual"),
                     F.col("sentiment").alias("predicted"))
             .checkpoint(eager=True))
@@ -136,26 +108,20 @@ def _evaluate(spark: SparkSession, data_dir: str, model: SentimentModel, path: s
 
 def evaluate_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored model, predict the 'test' rows and report metric rows."""
-    params = job_params(spark)
-    model = stored_model(spark, data_dir, params)
-    return _evaluate(spark, data_dir, model, model_path(spark, data_dir, params))
+    return _evaluate(spark, stored_version(spark, data_dir), preprocess_corpus_splits(spark, data_dir))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, split, normalise, fit, store and evaluate, from the raw corpus."""
-    params = job_params(spark)
-    path = model_path(spark, data_dir, params)
-    model = train_model(spark, data_dir, params)
-    if not SentimentModel.exists(spark, path):
-        model.save(spark, path)
-    return _evaluate(spark, data_dir, SentimentModel.load(spark, path), path)
+    splits = preprocess_corpus_splits(spark, data_dir)
+    return _evaluate(spark, train_model(spark, data_dir, splits), splits)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of a trained model before storing and after loading it back."""
-    params = job_params(spark)
-    splits = corpus_splits(spark, data_dir)
-    model = train_model(spark, data_dir, params, splits)
+    splits = preprocess_corpus_splits(spark, data_dir)
+    checkpoint_dir(spark)
+    model = fit_sentiment_model(splits.where(F.col("split") == "train"), load_lemmatizer(spark, data_dir))
     path = output_path(spark, "roundtrip_model")
     model.save(spark, path)
     loaded = SentimentModel.load(spark, path)
@@ -196,13 +162,13 @@ def register_model_version(spark: SparkSession, data_dir: str, name: str = "sent
     appends one version (numbered after the largest present) and returns
     the registry's rows for ``name``.
     """
-    params = job_params(spark)
-    metrics = evaluate_sentiment_model(spark, data_dir).collect()
+    path = stored_version(spark, data_dir)
+    metrics = _evaluate(spark, path, preprocess_corpus_splits(spark, data_dir)).collect()
     macro_f1 = next(r.value for r in metrics if r.metric == "test_macro avg_f1-score")
     registry = f"{store_base(spark)}/registry"
     existing = read_if_present(spark, registry)
     latest = existing.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0 if existing else 0
-    row = [(name, int(latest) + 1, model_path(spark, data_dir, params), "Staging", float(macro_f1),
+    row = [(name, int(latest) + 1, path, "Staging", float(macro_f1),
             datetime.now(timezone.utc).isoformat())]
     spark.createDataFrame(row, "name string, version int, model_path string, stage string, "
                                "macro_f1 double, registered_at string") \

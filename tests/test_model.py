@@ -1,15 +1,18 @@
 """The sentiment model: learning, storage round trip, stream versus batch, quality."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
+from commentlens.operators.boosting import Growth
 from commentlens.operators.lemmas import Lemmatizer
 from commentlens.operators.model import SentimentModel, TrainParams, fit_sentiment_model
+from commentlens.operators.normalize import normalize_text
+from commentlens.operators.words import word_frequencies
+from commentlens.plans import model_jobs as M
 from commentlens.streaming import jobs as S
+from commentlens.tables import read_table
 
-SMALL = TrainParams(max_iter=5, max_depth=3, min_instances_per_node=1)
+SMALL = TrainParams(growth=Growth(rounds=20, min_rows=1, min_gain=0.1))
 
 
 @pytest.fixture(scope="module")
@@ -66,17 +69,15 @@ def test_stream_scoring_equals_batch(spark, small_model, odd, tmp_path):
 
 
 def test_stored_model_of_a_uri_does_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
-    from commentlens.plans import model_jobs as M
-
-    params, uri = M.job_params(spark), "s3a://bucket/comments"
-    here = M.model_path(spark, uri, params)
+    uri = "s3a://bucket/comments"
+    here = M.model_folder(spark, uri)
     monkeypatch.chdir(tmp_path)
-    assert M.model_path(spark, uri + "/", params) == here
+    assert M.model_folder(spark, uri + "/") == here
 
 
 def test_quality_bar_at_sf001(spark, sf001):
-    from commentlens.plans import model_jobs as M
-
+    """The production setting: 367 rounds, depth up to 20."""
+    assert (TrainParams().growth.rounds, TrainParams().growth.max_depth) == (367, 20)
     metrics = {r.metric: r.value for r in M.train_and_evaluate(spark, sf001).collect()}
     assert len(metrics) == 15
     assert metrics["test_macro avg_f1-score"] >= 0.7
@@ -87,4 +88,48 @@ def test_quality_bar_at_sf001(spark, sf001):
     assert accuracy >= 0.75
     trip = M.model_roundtrip(spark, sf001)
     assert trip.where(F.col("before") != F.col("after")).count() == 0
-    assert os.path.isdir(M.model_path(spark, sf001, M.job_params(spark)))
+
+
+def test_stored_model_agrees_with_labels(spark, sf001):
+    """With three quarters of the corpus labels, and with most of those that the feed carries."""
+    labels = read_table(spark, sf001, "labeled_comments").select("line_no", "category").where("category is not null")
+    found = M.predict_sentiment(spark, sf001)
+    assert found.count() == read_table(spark, sf001, "labeled_comments").count()
+    assert found.join(labels, "line_no").agg(F.avg((F.col("sentiment") == F.col("category")).cast("int"))).first()[0] >= 0.75
+    scored = M.score_feed_comments(spark, sf001).select("comment_id", "ingested_at", F.col("sentiment").alias("ours"))
+    feed = read_table(spark, sf001, "comment_feed")
+    assert scored.count() == feed.count()
+    both = scored.distinct().join(feed.where("sentiment is not null").distinct(), ["comment_id", "ingested_at"])
+    assert both.agg(F.avg((F.col("ours") == F.col("sentiment")).cast("int"))).first()[0] >= 0.7
+
+
+def test_retraining_replaces_the_model_in_use(spark, tmp_path):
+    """Made-up corpus, written anew with all labels turned round."""
+    def corpus(sign):
+        rows = [(k, f"{word} film {'abcdefgh'[k % 8]}{k}", sign * label) for k in range(120)
+                for word, label in [(("awful", -1), ("plain", 0), ("great", 1))[k % 3]]]
+        spark.createDataFrame(rows, "line_no bigint, clean_comment string, category int").write.mode("overwrite") \
+            .parquet(str(tmp_path / "labeled_comments.parquet"))
+
+    spark.createDataFrame([("film",)], "lemma string").write.parquet(str(tmp_path / "noun_lexicon.parquet"))
+    spark.createDataFrame([], "form string, lemma string").write.parquet(str(tmp_path / "lemma_exceptions.parquet"))
+    for sign in (1, -1):
+        corpus(sign)
+        M.train_sentiment_model(spark, str(tmp_path))
+        metrics = {r.metric: r.value for r in M.evaluate_sentiment_model(spark, str(tmp_path)).collect()}
+        assert metrics["test_macro avg_f1-score"] == 1.0
+        found = {r.text.split()[0]: r.sentiment for r in M.predict_sentiment(spark, str(tmp_path)).collect()}
+        assert found == {"awful": -sign, "plain": 0, "great": sign}
+
+
+def test_lexicon_beyond_the_inline_bound_changes_nothing(spark, odd, monkeypatch):
+    corpus = read_table(spark, odd, "labeled_comments").select("line_no", F.col("clean_comment").alias("text"), "category")
+    tables = read_table(spark, odd, "noun_lexicon"), read_table(spark, odd, "lemma_exceptions")
+    found = []
+    for lemmatizer in (Lemmatizer.from_tables(*tables), Lemmatizer.from_tables(*tables, max_lexicon=0, max_exceptions=0)):
+        train = normalize_text(corpus, "text", lemmatizer, ["line_no"])
+        model = fit_sentiment_model(train, lemmatizer, TrainParams(growth=Growth(rounds=10, min_rows=5)))
+        words = word_frequencies(corpus.withColumn("video_id", F.col("line_no") % 3), lemmatizer)
+        found.append((sorted(tuple(r) for r in model.predict(corpus, "text").select("line_no", "sentiment").collect()),
+                      sorted(tuple(r) for r in words.collect())))
+    assert found[0] == found[1] and found[0][1]

@@ -1,5 +1,6 @@
 """The physical plans keep the properties the jobs rely on at scale."""
 
+from commentlens.operators.boosting import Growth
 from commentlens.operators.lemmas import Lemmatizer
 from commentlens.operators.model import TrainParams, fit_sentiment_model
 from commentlens.plans import feed_reports as FR
@@ -27,14 +28,13 @@ def test_counts_scan_prunes_text(spark, sf001):
     assert scan and all("text:" not in ln for ln in scan)
 
 
-def test_scoring_runs_on_the_jvm(spark):
+def test_scoring_needs_no_shuffle(spark):
     # Made-up labelled comments for the test.
     rows = [(i, f"{w} plot {i}", lab) for i in range(10) for w, lab in (("bad", -1), ("ok", 0), ("good", 1))]
     df = spark.createDataFrame(rows, "line_no bigint, text string, category int")
-    model = fit_sentiment_model(df, Lemmatizer([], {}, None), TrainParams(max_iter=2, max_depth=2,
-                                                                          min_instances_per_node=1))
+    model = fit_sentiment_model(df, Lemmatizer([], {}, None), TrainParams(growth=Growth(rounds=2, min_rows=1)))
     text = plan(model.predict(df, "text"))
-    assert "Python" not in text and "ArrowEval" not in text
+    assert "Exchange" not in text and text.count("ArrowEvalPython") == 1
 
 
 def test_csv_splits_round_trip(spark, tmp_path):
