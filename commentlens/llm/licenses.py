@@ -26,7 +26,7 @@ _NAME = rf"{_GAP}(?!(?:not|no|only|except|must|may|without)\b)[\p{{L}}\p{{N}}©]
 #: before such an opening.
 COPYRIGHT_STATEMENT = (
     rf"(?:(?:\bcopyright{_GAP})?©|\bcopyright(?={_GAP}(?:[12][0-9]{{3}}|year|yyyy)\b))"
-    rf"(?:(?:{_NAME}){{0,30}}?{_OPENING}|(?: +[\p{{L}}\p{{N}}©]+){{0,16}} *(?=\n|$)|(?: +[12][0-9]{{3}}\b)*)"
+    rf"(?:(?:{_NAME}){{0,30}}?{_OPENING}|(?: +[\p{{L}}\p{{N}}©]+){{0,16}} *(?=\n|$)|(?: +[12][0-9]{{3}}\b)*+)"
     rf"|\bcopyright(?!{_GAP}(?:notices?|holders?|owners?|laws?|licenses?|interest|statements?|and|or)\b)(?:{_NAME}){{1,30}}?{_OPENING}")
 #: Equivalent spellings in canonical text, and the one that is kept.
 SPELLINGS = (
@@ -50,10 +50,10 @@ SPELLINGS = (
      r"(?=permission |redistribution and use |this software is provided )", ""),
 )
 _NAMES = "|".join(pattern for _, pattern in LICENSE_NAMES)
-#: A notice in canonical text, with all licences that it names.
+#: A notice in canonical text, with all licences that it names.  Repeats give nothing back (+), so that long ones need no stack.
 NOTICE = (r"\b(?<!not )(?:(?:licensed|released|distributed|published|available|provided|redistribute it and or modify it"
           r"|modify this document|covered|governed|subject) (?:under|by|to)|spdx license identifier)"
-          rf"(?: (?:either|both|the|a|an|terms|conditions|of))* (?:(?:{_NAMES})\b(?: (?:and|or)(?: the)? (?=(?:{_NAMES})\b))?)+")
+          rf"(?: (?:either|both|the|a|an|terms|conditions|of)\b)*+ (?:(?:{_NAMES})\b(?: (?:and|or)(?: the)? (?=(?:{_NAMES})\b))?)++")
 
 
 def canonical(text: Column) -> Column:

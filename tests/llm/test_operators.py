@@ -172,6 +172,16 @@ def test_unrelated_long_texts_differ(spark):
     assert {r.near_next for r in rows} == {0.0}
 
 
+def test_long_repetitive_texts_are_scanned(spark):
+    """Made-up texts of about 1 MB that repeat the words of notices."""
+    words = {"the ": [], "mit license and ": ["MIT"], "mit license ": ["MIT"], "terms of ": [], "a ": []}
+    texts = [f"licensed under {w * (1_000_000 // len(w))}" for w in words]
+    texts += ["copyright (c)" + " 2001" * 200_000, "copyright " * 100_000, "this software is provided by " * 30_000]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    found = licenses.find_licenses(rows).orderBy("doc_id").collect()
+    assert [r.notices for r in found] == [*words.values(), [], [], []]
+
+
 def test_license_texts_at_any_width(spark):
     """Every known text with a made-up holder, as published, in narrow and wide lines, and on one line."""
     rows, expected = [], []
