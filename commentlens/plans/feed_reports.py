@@ -33,10 +33,14 @@ def current_feed(spark: SparkSession, data_dir: str, columns: list[str],
     return R.current_comments(feed.select("comment_id", "ingested_at", *columns))
 
 
+def whole_current_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every comment with all columns, which also decide between tied versions."""
+    return R.current_comments(read_table(spark, data_dir, FEED), FEED_COLUMNS)
+
+
 def current_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per comment_id, written as a table keyed by comment_id."""
-    feed = read_table(spark, data_dir, FEED)
-    current = R.current_comments(feed, FEED_COLUMNS)
+    current = whole_current_feed(spark, data_dir)
     path = output_path(spark, "current_comments")
     # The dedup leaves rows hash-partitioned by comment_id, so each file
     # holds whole keys; readers joining on comment_id can rely on it.

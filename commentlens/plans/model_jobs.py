@@ -12,13 +12,16 @@ import os
 import threading
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators import evaluate as E
+from commentlens.operators.boosting import Growth
 from commentlens.operators.model import SentimentModel, TrainParams, fit_sentiment_model
 from commentlens.operators.normalize import load_lemmatizer
+from commentlens.operators.prepare import split_train_test
 from commentlens.plans.corpus import preprocess_corpus_splits
 from commentlens.session import checkpoint_dir, output_path, store_base
 from commentlens.tables import read_if_present, read_table
@@ -29,6 +32,7 @@ _lock = threading.Lock()
 # Bumped whenever stored models stop being readable by, or equal to, the current code.
 MODEL_FORMAT = 2
 VERSION_SCHEMA = "path string, stored_at timestamp"
+CHOICE_SCHEMA = "params string, chosen_at timestamp"
 
 
 def folder_name(data_dir: str) -> str:
@@ -91,6 +95,43 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select("line_no", F.col("category").alias("actual"), F.col("sentiment").alias("predicted"))
 
 
+#: Settings that :func:`tune_sentiment_model` compares.
+TUNED = tuple(TrainParams(max_features=size, growth=Growth(rounds=rounds, max_depth=depth, learning_rate=rate))
+              for size, rounds, depth, rate in ((10_000, 367, 20, 0.09), (10_000, 150, 20, 0.09), (10_000, 367, 4, 0.05),
+                                                (2_000, 367, 20, 0.09), (10_000, 60, 6, 0.2)))
+
+
+def tune_sentiment_model(spark: SparkSession, data_dir: str, settings: tuple[TrainParams, ...] = TUNED) -> DataFrame:
+    """Train with each setting on four fifths of the 'train' rows and judge it on the rest.
+
+    The setting with the best macro F1 (then accuracy) is stored for
+    :func:`chosen_params`.
+    """
+    checkpoint_dir(spark)
+    train = preprocess_corpus_splits(spark, data_dir).where(F.col("split") == "train").drop("split")
+    rows = split_train_test(train, "line_no", 0.2, 42).checkpoint(eager=True)
+    judged, lemmatizer, runs = rows.where("split = 'test'"), load_lemmatizer(spark, data_dir), []
+    for run, params in enumerate(settings):
+        model = fit_sentiment_model(rows.where("split = 'train'"), lemmatizer, params)
+        found = model.predict(judged, "text", "predicted", normalized=True)
+        runs.append(found.select(F.lit(run).alias("run_id"), F.col("category").alias("actual"), "predicted"))
+    told = {r.run_id: r for r in E.report_averages(reduce(DataFrame.union, runs)).collect()}
+    best = max(told, key=lambda run: (told[run].macro_f1, told[run].accuracy))
+    spark.createDataFrame([(settings[best].key(), datetime.now(timezone.utc))], CHOICE_SCHEMA).write.mode("append") \
+        .parquet(f"{model_folder(spark, data_dir)}/chosen")
+    return spark.createDataFrame(
+        [(p.growth.learning_rate, p.growth.max_depth, p.growth.rounds, p.max_features, told[run].support,
+          told[run].accuracy, told[run].macro_f1, run == best) for run, p in enumerate(settings)],
+        "learning_rate double, max_depth int, rounds int, max_features int, n_judged bigint, accuracy double, "
+        "macro_f1 double, chosen boolean")
+
+
+def chosen_params(spark: SparkSession, data_dir: str) -> TrainParams:
+    """The setting that tuning chose last, for :func:`train_model`; the production setting if none was."""
+    choices = read_if_present(spark, f"{model_folder(spark, data_dir)}/chosen", CHOICE_SCHEMA)
+    return TrainParams.from_key(choices.orderBy(F.desc("chosen_at")).first().params) if choices else TrainParams()
+
+
 def _evaluate(spark: SparkSession, path: str, splits: DataFrame) -> DataFrame:
     checkpoint_dir(spark)
     pred = (load_model(spark, path).predict(splits.where(F.col("split") == "test"), "text", normalized=True)

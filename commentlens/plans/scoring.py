@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from commentlens.functions.text import word_count
 from commentlens.operators import report as R
+from commentlens.plans.feed_reports import whole_current_feed
 from commentlens.plans.model_jobs import stored_model
 from commentlens.plans.sources import accepted_comments, ingest_comment_pages
 from commentlens.session import output_path
-from commentlens.tables import read_table
 
 
 def score_comment_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,7 @@ def score_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The labelled comments are written as a table first; the report reads it.
     """
     model = stored_model(spark, data_dir)
-    feed = read_table(spark, data_dir, "comment_feed").withColumn("words", word_count("text"))
-    current = R.current_comments(feed.select("comment_id", "ingested_at", "video_id", "author_id",
-                                             "text", "words"))
+    current = R.with_words(whole_current_feed(spark, data_dir))
     labelled = model.predict(current, "text")
     path = output_path(spark, "scored_current_comments")
     labelled.select("comment_id", "video_id", "author_id", "text", "words", "sentiment", "ingested_at") \

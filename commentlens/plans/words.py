@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from commentlens.operators import report as R
 from commentlens.operators import words as W
 from commentlens.operators.normalize import load_lemmatizer
-from commentlens.plans.feed_reports import current_feed
+from commentlens.plans.feed_reports import current_feed, whole_current_feed
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def approx_comment_summary(spark: SparkSession, data_dir: str, lg_config_k: int
     about 0.4% relative error (at lg_config_k 16) beyond; sketches merge
     map-side, so no (video, author) pairs are shuffled.
     """
-    cur = current_feed(spark, data_dir, ["video_id", "author_id"], words=True)
+    cur = R.with_words(whole_current_feed(spark, data_dir))
     agg = cur.groupBy("video_id").agg(
         F.count(F.lit(1)).alias("n_comments"),
         F.sum(F.col("words").cast("bigint")).alias("total_words"),

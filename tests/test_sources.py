@@ -92,3 +92,13 @@ def test_ingest_keeps_latest_readable_fetch(spark, request, folder):
     want = [(v, p, i, t, ts, a) for (pid, v, p, i, t, ts, a) in expected_threads(d) if pid in keep]
     got = [tuple(r) for r in S.ingest_comment_pages(spark, d).collect()]
     assert sorted(got, key=_key) == sorted(want, key=_key)
+
+
+def test_repeated_json_keys_are_accepted(spark):
+    """Made-up payloads; of a repeated key the last value counts."""
+    from commentlens.sources.batches import read_comment_batches
+
+    rows = [(1, "predict", '{"comments": ["old"], "comments": ["a", "b"]}'), (2, "predict", '{"comments": ["a"]} x')]
+    found = read_comment_batches(spark.createDataFrame(rows, "request_id long, endpoint string, payload string"))
+    assert sorted((r.request_id, r.text, r.error) for r in found.collect() if r.request_id == 1) == [(1, "a", None), (1, "b", None)]
+    assert [r.error for r in found.collect() if r.request_id == 2] == ["missing"]
