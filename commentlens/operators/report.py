@@ -71,6 +71,51 @@ def report_aggregates(words_col: str = "words", sentiment_col: str = "sentiment"
     ]
 
 
+#: Figures of a report that add up over comments.
+COUNTS = ["n_comments", "total_words", "n_negative", "n_neutral", "n_positive", "scored", "label_sum"]
+
+
+def signed_counts() -> list[Column]:
+    """COUNTS over comments that come (``sign`` 1) and go (-1)."""
+    s = F.col("sentiment")
+    counted = [F.lit(1), word_count("text"), *((s == v).cast("int") for v in LABELS), s.isNotNull().cast("int"), s]
+    return [F.coalesce(F.sum(F.col("sign") * c), F.lit(0)).cast("bigint").alias(n) for n, c in zip(COUNTS, counted, strict=True)]
+
+
+def report_history(feed: DataFrame) -> DataFrame:
+    """The report of every video as it stood at the end of each month, by when rows were ingested.
+
+    A comment's last version of a month comes in that month and its previous
+    one goes; adding these changes up month by month gives every state without
+    working any of them out anew.  Each video has a row from the month that
+    first names it to the last month of the feed.
+    """
+    rows = feed.withColumn("month", F.trunc(utc_date("ingested_at"), "month"))
+    version = F.struct("ingested_at", "video_id", "seq", "text", "published_at", "updated_at", "author_id", "sentiment")
+    newest = rows.groupBy("comment_id", "month").agg(F.max(version).alias("version"))
+    before = F.lag("version").over(Window.partitionBy("comment_id").orderBy("month"))
+    moves = newest.withColumn("before", before).select("month", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("version").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v"))))
+        .alias("move")).where("move.v is not null").select("month", "move.sign", "move.v.*")
+
+    # An author counts while comments of theirs are there.
+    authors = moves.groupBy("video_id", author_key("author_id").alias("author"), "month").agg(*signed_counts())
+    so_far = F.sum("n_comments").over(Window.partitionBy("video_id", "author").orderBy("month"))
+    authors = authors.withColumn("there", so_far)
+    came = (F.col("there") > 0).cast("int") - (F.col("there") > F.col("n_comments")).cast("int")
+    changes = authors.withColumn("n_commenters", came).groupBy("video_id", "month").agg(
+        *(F.sum(c).alias(c) for c in (*COUNTS, "n_commenters")))
+
+    last = rows.agg(F.max("month")).first()[0]
+    months = rows.groupBy("video_id").agg(F.min("month").alias("first")).select(
+        "video_id", F.explode(F.sequence("first", F.lit(last), F.expr("interval 1 month"))).alias("month"))
+    to_now = Window.partitionBy("video_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    states = months.join(changes, ["video_id", "month"], "left").select(
+        "video_id", F.date_format("month", "yyyy-MM").alias("month"),
+        *(F.coalesce(F.sum(c).over(to_now), F.lit(0)).cast("bigint").alias(c) for c in (*COUNTS, "n_commenters")))
+    return finish_report(states, ["video_id", "month"])
+
+
 def finish_report(agg: DataFrame, by) -> DataFrame:
     """Turn :func:`report_aggregates` columns into the report's figures."""
     return agg.select(

@@ -59,6 +59,11 @@ def video_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.video_report(cur)
 
 
+def backfill_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video's report as it stood at the end of each past month."""
+    return R.report_history(read_table(spark, data_dir, FEED))
+
+
 def sentiment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.sentiment_counts(current_feed(spark, data_dir, ["video_id", "sentiment"]))
 

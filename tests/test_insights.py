@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commentlens.operators import insights as I
+from commentlens.operators import report as R
 from commentlens.plans import corpus, features, feed_reports, insights, insights_sql, model_jobs, scoring
 from commentlens.tables import read_table
 from tests.compare import check_against_sql, rows_equal
@@ -108,3 +109,17 @@ def test_tied_versions_of_a_comment(spark, odd):
             best[r.comment_id] = rank, r
     found = {r.comment_id: r for r in feed_reports.current_comments(spark, odd).collect()}
     assert {k: [r[c] for c in order] for k, (_, r) in best.items()} == {k: [r[c] for c in order] for k, r in found.items()}
+
+
+def test_report_history_equals_reports_of_each_month(spark, odd):
+    """Each month's rows are the report over what had been ingested by then."""
+    found = defaultdict(list)
+    for r in feed_reports.backfill_report_history(spark, odd).collect():
+        found[r.month].append((r.video_id, *tuple(r)[2:]))
+    feed = read_table(spark, odd, "comment_feed")
+    assert len(found) > 12
+    for month in sorted(found)[::9] + [max(found)]:
+        past = feed.where(F.date_format("ingested_at", "yyyy-MM") <= month)
+        want = {r.video_id: tuple(r) for r in R.video_report(R.with_words(R.current_comments(past, feed_reports.FEED_COLUMNS))).collect()}
+        gone = [(v, 0, 0, 0, None, 0, 0, 0, None) for (v,) in past.select("video_id").distinct().collect() if v not in want]
+        rows_equal(found[month], [*want.values(), *gone])
