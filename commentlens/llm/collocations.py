@@ -310,8 +310,8 @@ def find_collocations(docs: DataFrame, min_count: int = MIN_COUNT, per_lang: int
         F.struct(F.lit(True).alias("first"), _part(1, F.col("k")).alias("part")),
         F.struct(F.lit(False).alias("first"), _part(F.col("k") + 1, F.col("words") - F.col("k")).alias("part"))))
         .alias("side")).select("*", "side.*")
-    side = lambda first: F.max(F.when(F.col("first") == first, F.col("part_n")))
-    big = lambda c: F.col(c).cast("decimal(20,0)")
+    side = lambda first: F.max(F.when(F.col("first") == first, F.col("part_n")))
+    big = lambda c: F.col(c).cast("decimal(20,0)")
     scored = (sides.join(parts, ["lang", "part"]).groupBy("lang", "phrase", "n", "k")
               .agg(side(True).alias("l"), side(False).alias("r"))
               .withColumns({"a": big("n"), "both": big("l") + big("r")})

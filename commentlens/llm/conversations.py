@@ -71,7 +71,7 @@ def render_conversations(conversations: DataFrame) -> DataFrame:
     """
     turns = stored(with_prefix_hashes(
         conversations.where("conv_id is not null").select("conv_id", "turn", "role", "text")), "hashed-turns")
-    own = lambda c: F.regexp_replace(F.coalesce(c, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
+    own = lambda c: F.regexp_replace(F.coalesce(c, F.lit("")), r"<\|(im_start|im_end)\|>", "<$1>")
     line = F.concat(F.lit(START), own("role"), F.lit("\n"), own("text"), F.lit(f"{END}\n"))
     return (turns.join(maximal_conversations(turns), "conv_id")
             .groupBy("conv_id", "turns", F.floor((F.col("position") - 1) / BLOCK_TURNS).alias("part"))

@@ -59,7 +59,7 @@ def link_near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     found = stored(docs.mapInArrow(_sign(groups), "bucket int, source long, signs binary, docs binary")
                    .groupBy("bucket").applyInArrow(_meet, _FOUND), "signature-meetings")
 
-    of_kind = lambda kind: found.where(F.col("kind") == kind)
+    of_kind = lambda kind: found.where(F.col("kind") == kind)
     texts = of_kind("document").select(F.col("a").alias("doc_id"), F.col("b").alias("slot"), "size", "digest",
                                        "shared", "shared_next")
     nodes = texts.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
