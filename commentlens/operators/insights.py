@@ -73,7 +73,7 @@ def trend_changes(monthly: DataFrame, threshold: float = 10) -> DataFrame:
     months = monthly.select("video_id", "month_end", F.col("n_positive").alias("n"), total.alias("of")).where("of > 0")
     before = Window.partitionBy("video_id").orderBy("month_end")  # a video has as many rows as months
     pairs = months.withColumn("previous", F.lag(F.struct("month_end", "n", "of")).over(before)).where("previous is not null")
-    big = lambda c: F.col(c).cast("decimal(18,0)")
+    big = lambda c: F.col(c).cast("decimal(18,0)")
     moved = F.abs(big("n") * big("previous.of") - big("previous.n") * big("of")) * 100
     share, previous = F.col("n") * 100.0 / F.col("of"), F.col("previous.n") * 100.0 / F.col("previous.of")
     return pairs.where(moved > big("of") * big("previous.of") * F.lit(Decimal(str(threshold)))).select(
@@ -85,7 +85,7 @@ def trend_changes(monthly: DataFrame, threshold: float = 10) -> DataFrame:
 def label_changes(comments: DataFrame, served: str = "sentiment", ours: str = "model_label") -> DataFrame:
     """Per video: scored comments, those that another model labels otherwise, and the score from either's labels."""
     scored = comments.where(F.col(served).isNotNull())
-    mean = lambda c: F.sum(F.col(c).cast("bigint")).cast("double") / F.count("*")
+    mean = lambda c: F.sum(F.col(c).cast("bigint")).cast("double") / F.count("*")
     return scored.groupBy("video_id").agg(
         F.count("*").alias("n_compared"), F.count_if(F.col(served) != F.col(ours)).alias("n_changed"),
         mean(served).alias("served"), mean(ours).alias("ours")).select(

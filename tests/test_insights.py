@@ -44,7 +44,7 @@ def test_scored_details_and_label_changes(spark, odd):
     videos = defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.seq, r.comment_id)):
         videos[r.video_id].append(r)
-    shares = lambda labels: [100 * labels.count(v) / len(labels) for v in (-1, 0, 1)]
+    shares = lambda labels: [100 * labels.count(v) / len(labels) for v in (-1, 0, 1)]
     found = insights.scored_report_details(spark, odd).collect()
     assert len(found) == len(videos)
     months = {(r.comment_id): r.month for r in current.select("comment_id", F.date_format(F.col("published_at").try_cast(
