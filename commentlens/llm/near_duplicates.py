@@ -77,19 +77,24 @@ def link_near_duplicates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     unsure = _telling_shingles(docs, bands.where("met > 0 and met >= shared").select("node").distinct())
     # One representative is the same for as many shingles as possible, the other differs from shingle to shingle.
     row = F.struct("node", "size", "left")
-    heads = unsure.groupBy("sign").agg(F.array(F.min(row), F.min_by(row, F.xxhash64("node", "sign"))).alias("heads"))
+    heads = (unsure.where("early").groupBy("sign")
+             .agg(F.array(F.min(row), F.min_by(row, F.xxhash64("node", "sign"))).alias("heads")))
     stars = _comparable(unsure.join(heads, "sign").select(row.alias("x"), F.explode("heads").alias("y")))
     links = stored(_verified(docs, rare.union(stars).distinct()), "links")
 
     placed = unsure.join(connected_components(links), "node", "left").select(
-        "sign", row.alias("set"), F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("sign").agg(F.min("component").alias("main"), F.max("component").alias("other"))
-    placed = stored(placed.join(mixed.where("main < other"), "sign").drop("other"), "unjoined-shingles")
+        "sign", "early", row.alias("set"), F.coalesce("component", "node").alias("component"))
+    mixed = placed.groupBy("sign").agg(F.min("component").alias("main"), F.max("component").alias("other"),
+                                       F.max("early").alias("any_early"))
+    placed = stored(placed.join(mixed.where("main < other and any_early").drop("other", "any_early"), "sign"),
+                    "unjoined-shingles")
     if placed.isEmpty():
         return _sets(texts, nodes), links
-    outside = placed.where("component > main").select("sign", F.col("set").alias("x"), F.col("component").alias("apart"))
-    rest = _comparable(outside.join(placed.withColumnRenamed("set", "y"), "sign").where("apart <> component"))
-    more = stored(_verified(docs, rest.distinct()), "links")
+    outside = placed.where("component > main").select("sign", "early", F.col("set").alias("x"), F.col("component").alias("apart"))
+    inside = placed.select("sign", "early", F.col("set").alias("y"), "component")
+    rest = [_comparable(one.drop("early").join(two.drop("early"), "sign").where("apart <> component"))
+            for one, two in ((outside.where("early"), inside), (outside.where("not early"), inside.where("early")))]
+    more = stored(_verified(docs, rest[0].union(rest[1]).distinct()), "links")
     return _sets(texts, nodes), links.union(more)
 
 
@@ -235,7 +240,10 @@ def _telling_shingles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     Similar sets share three quarters of the larger one, so whichever way all
     shingles are ordered, the first quarters (and one more) have one in common.
     ``left`` counts a node's shingles from this one on; those that no other
-    node has come first and are left out.
+    node has come first and are left out.  Of two similar sets, the smaller has
+    the first common shingle in its first seventh, which ``early`` tells.
+    Pages that share most of a template, but not enough to be similar, have
+    none of its shingles so early, so they need not be compared.
     """
     nodes = stored(nodes, "unsure-sets")
     rows = (_shingles(docs, nodes).join(nodes.withColumnRenamed("node", "doc_id"), "doc_id")
@@ -244,8 +252,8 @@ def _telling_shingles(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     by_node = Window.partitionBy("node")
     known = rows.join(counts, "sign").withColumn(
         "left", F.count("*").over(by_node) - F.row_number().over(by_node.orderBy("sets", "sign")) + 1)
-    return stored(known.where("left >= size - floor(size / 4)").select("sign", "node", "size", "left"),
-                  "telling-shingles")
+    return stored(known.where("left >= size - floor(size / 4)")
+                  .select("sign", "node", "size", "left", F.expr("7 * left >= 6 * size").alias("early")), "telling-shingles")
 
 
 def _shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:

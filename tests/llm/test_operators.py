@@ -94,6 +94,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [(r.n_shingles, r.component_id) for r in found] == jaccard_groups(texts)
 
 
+def test_pages_of_one_template_equal_brute_force(spark):
+    """Pages that share a template and add words of their own: some similar, some just not (made up here)."""
+    texts = [" ".join((WORDS[:120] if k % 3 else WORDS[200:290]) + [f"own{k}x{n}" for n in range(8 + k % 40)])
+             for k in range(120)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = near_duplicates.group_near_duplicates(rows).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in found] == jaccard_groups(texts)
+    assert 2 < len({r.component_id for r in found}) < len(texts)
+
+
 def test_repeated_rows_stay_once(spark):
     rows = [(1, LONG), (1, LONG), (2, LONG), (3, "another text"), (3, "another text")]
     kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
