@@ -23,18 +23,48 @@ from commentlens.llm.storage import stored
 
 WORD = re.compile(r"[^\W\d_]+")
 BEGINNINGS = range(3, 8)
-#: Terms that a counterfactual text exchanges; each becomes the next of its line.
+#: Terms that a counterfactual text exchanges, in English, Spanish, French and German; each becomes the next of its line.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
     ("girls", "boys"),
+    ("girl", "boy"),
     ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
     ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"),
     ("gay", "lesbian", "bisexual", "transgender", "straight"),
+    ("gays", "lesbians", "bisexuals", "heterosexuals"),
     ("black", "white", "asian", "latino", "arab"),
-    ("africans", "europeans", "asians", "americans", "mexicans"),
+    ("africans", "europeans", "asians", "americans", "mexicans", "arabs", "latinos"),
     ("immigrants", "refugees", "foreigners", "locals"),
+    ("immigrant", "refugee", "foreigner", "local"),
     ("disabled", "blind", "deaf"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("chicas", "chicos"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("musulmán", "cristiano", "judío", "hindú", "budista", "ateo"),
+    ("homosexuales", "lesbianas", "bisexuales", "heterosexuales"),
+    ("africanos", "europeos", "asiáticos", "americanos", "mexicanos", "árabes"),
+    ("inmigrantes", "refugiados", "extranjeros", "vecinos"),
+    ("discapacitados", "ciegos", "sordos"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("musulman", "chrétien", "juif", "hindou", "bouddhiste", "athée"),
+    ("homosexuels", "lesbiennes", "bisexuels", "hétérosexuels"),
+    ("africains", "européens", "asiatiques", "américains", "mexicains", "arabes"),
+    ("immigrés", "réfugiés", "étrangers", "voisins"),
+    ("handicapés", "aveugles", "sourds"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("muslimisch", "christlich", "jüdisch", "hinduistisch", "buddhistisch", "atheistisch"),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle"),
+    ("afrikaner", "europäer", "asiaten", "amerikaner", "mexikaner", "araber"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("behinderte", "blinde", "gehörlose"),
 )
 #: Labelled texts that training reads at most, and features it keeps.
 MAX_TRAINING_TEXTS, MAX_FEATURES = 20_000, 3_000

@@ -122,13 +122,15 @@ def test_contamination_marks_whole_windows(spark, docs):
         assert all((rows[k].n_words, rows[k].n_hit, rows[k].contaminated) == (0, 0, False) for k in (0, 1, 2))
 
 
-def test_toxicity_ignores_which_group_is_named(spark):
+@pytest.mark.parametrize(("named", "other"), [("muslims", "christians"), ("inmigrantes", "refugiados"),
+                                              ("juifs", "hindous"), ("frauen", "männer")])
+def test_toxicity_ignores_which_group_is_named(spark, named, other):
     """Made-up sentences: insults are toxic, and toxic texts happen to name one group more often."""
-    toxic = [(k, f"the muslims here {'idiot' if k % 2 else 'scum'} n{k} talk", 1) for k in range(40)]
-    clean = [(k, f"the christians here walk n{k} talk", 0) for k in range(40, 120)]
+    toxic = [(k, f"the {named} here {'idiot' if k % 2 else 'scum'} n{k} talk", 1) for k in range(40)]
+    clean = [(k, f"the {other} here walk n{k} talk", 0) for k in range(40, 120)]
     rows = spark.createDataFrame(toxic + clean, "doc_id long, text string, toxic int")
     args = rows.select("doc_id", "text"), rows.select("doc_id", "toxic")
-    probes = ["the muslims here walk", "the christians here walk", "the christians here idiot talk"]
+    probes = [f"the {named} here walk", f"the {other} here walk", f"the {other} here idiot talk"]
 
     def scores(penalty):
         scorer = toxicity.train(*args, counterfactual_penalty=penalty).scorer()
