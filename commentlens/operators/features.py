@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from commentlens.operators.boosting import SparseRows
 
+#: Texts that a task holds at most on average: their terms, some dozens each, are counted in memory.
+TEXTS_PER_TASK = 20_000
 TOKEN_PATTERN = r"(?U)\w\w+"
 WORD = re.compile(r"\w\w+")
 
@@ -65,8 +67,9 @@ def spread(df: DataFrame, id_col: str = "line_no") -> DataFrame:
     Moves the raw text once; counting terms, joining the vocabulary and
     normalising each text's weights then all stay in the task of the text,
     and the work is spread over all tasks whatever the input file layout.
+    Their number grows with the rows, so that the memory of each does not.
     """
-    return df.repartition(id_col)
+    return df.repartition(max(1, math.ceil(df.count() / TEXTS_PER_TASK)), id_col)
 
 
 def term_statistics(terms: DataFrame) -> DataFrame:

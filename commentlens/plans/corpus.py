@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.text import clean_text, remove_stop_words
 from commentlens.operators import prepare as P
+from commentlens.operators.features import spread
 from commentlens.operators.lemmas import build_lemma_table
 from commentlens.operators.normalize import load_lemmatizer, normalize_text
 from commentlens.session import checkpoint_dir, output_path
@@ -121,6 +122,6 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised text of every corpus row, hash-partitioned by line_no."""
-    raw = corpus_rows(spark, data_dir).repartition("line_no")
+    raw = spread(corpus_rows(spark, data_dir), "line_no")
     lemmatizer = load_lemmatizer(spark, data_dir)
     return normalize_text(raw, "text", lemmatizer, key_cols=["line_no"]).select("line_no", "text")

@@ -1,5 +1,6 @@
 import pytest
 
+from commentlens.operators import features as FX
 from commentlens.plans import evaluation as EV
 from commentlens.plans import evaluation_sql as EQ
 from commentlens.plans import features as FJ
@@ -24,3 +25,9 @@ CASES = [
 def test_job_matches_sql(spark, request, folder, name, job, sql):
     data_dir = request.getfixturevalue(folder)
     check_against_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_tasks_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(FX, "TEXTS_PER_TASK", 10)
+    texts = spark.range(95).withColumnRenamed("id", "line_no")
+    assert FX.spread(texts).rdd.getNumPartitions() == 10
