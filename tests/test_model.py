@@ -36,6 +36,15 @@ def test_separable_corpus_is_learned(small_model, separable):
     assert pred.count() == separable.count()
 
 
+def test_rows_beyond_a_task_are_learned_too(spark):
+    """Made-up comments of one word each: 20 rows learned and the others guessed would make about 33 right."""
+    rows = spark.createDataFrame([(k, f"word{k}", k % 3 - 1) for k in range(60)], "line_no bigint, text string, category int")
+    growth = Growth(rounds=40, min_rows=1, min_gain=0.1)
+    model = fit_sentiment_model(rows, Lemmatizer([], {}, None), TrainParams(max_rows=20, growth=growth))
+    assert len(model.trees.feature) == 3 * 3 * growth.rounds
+    assert model.predict(rows, "text").where("sentiment = category").count() >= 50
+
+
 def test_stored_model_predicts_the_same(spark, small_model, separable, tmp_path):
     path = str(tmp_path / "model")
     small_model.save(spark, path)
