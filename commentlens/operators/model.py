@@ -4,8 +4,8 @@ Vocabulary, idf and class weights are fitted on all training rows by Spark.
 The trees grow on all rows too.  A round's trees need those of the rounds
 before, so they grow where the rows are: in one task up to a stated number of
 rows, beyond it in several tasks that share out the rows and whose sums are
-averaged.  Scoring cleans text on the JVM, then finds terms and walks
-the trees for a whole Arrow batch at once, so it needs no shuffle and works in
+averaged.  Scoring cleans text on the JVM, then finds terms and their leaves in
+all trees for a whole Arrow batch at once, so it needs no shuffle and works in
 streams as well.
 """
 
@@ -19,12 +19,13 @@ from dataclasses import asdict, dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators import features as FX
-from commentlens.operators.boosting import Growth, Trees, fit_trees
+from commentlens.operators.boosting import Growth, SparseRows, Trees, fit_trees
 from commentlens.operators.lemmas import Lemmatizer
 from commentlens.operators.normalize import with_normalized
 from commentlens.tables import read_if_present
@@ -133,20 +134,29 @@ def fit_sentiment_model(train: DataFrame, lemmatizer: Lemmatizer, params: TrainP
     weights = {r["label"]: r["weight"] for r in FX.class_weights(rows, "label").collect()}
     n_parts = max(1, math.ceil(n_docs / params.max_rows))
 
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = vectorizer.rows(batch["text"].to_pylist())
+            lists = [pa.ListArray.from_arrays(pa.array(found.starts, pa.int32()), pa.array(a)) for a in (found.columns, found.values)]
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], *lists], names=["id", "label", "columns", "values"])
+
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
         table = pa.Table.from_batches(batches).sort_by("id")
         labels = table["label"].to_numpy()
-        trees = fit_trees(vectorizer.rows(table["text"].to_pylist()), labels - LABELS[0],
-                          np.array([weights[k] for k in labels.tolist()]), len(LABELS), params.growth)
+        starts = np.append(0, np.cumsum(pc.list_value_length(table["columns"]).to_numpy(), dtype=np.int64))
+        found = SparseRows(starts, *(pc.list_flatten(table[c]).to_numpy() for c in ("columns", "values")))
+        trees = fit_trees(found, labels - LABELS[0], np.array([weights[k] for k in labels.tolist()]), len(LABELS), params.growth)
         n, task = len(trees.feature), TaskContext.get().partitionId()
         columns = [pa.array(list(getattr(trees, c))) for c in _TREE_COLUMNS]
         yield pa.RecordBatch.from_arrays([pa.array(range(task * n, task * n + n), pa.int32()), *columns, pa.array([trees.base] * n)],
                                          names=["tree", *_TREE_COLUMNS, "base"])
 
-    parts = rows.select(F.col(id_col).alias("id"), "text", "label").repartitionById(
+    texts = rows.select(F.col(id_col).alias("id"), "text", F.col("label").cast("int").alias("label"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    parts = texts.mapInArrow(weigh, f"id {id_type}, label int, columns array<bigint>, values array<float>").repartitionById(
         n_parts, F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int"))
     trees = _trees(parts.mapInArrow(grow, TREE_SCHEMA).checkpoint(eager=True), len(LABELS) * params.growth.rounds)
     words = sorted({w for term in vectorizer.terms for w in term.split(" ")})

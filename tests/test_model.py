@@ -45,6 +45,18 @@ def test_rows_beyond_a_task_are_learned_too(spark):
     assert model.predict(rows, "text").where("sentiment = category").count() >= 50
 
 
+def test_training_gathers_weights_and_no_texts(separable, monkeypatch):
+    gathered, deal = [], type(separable).repartitionById
+
+    def dealing(self, *args):
+        gathered.append(self.columns)
+        return deal(self, *args)
+
+    monkeypatch.setattr(type(separable), "repartitionById", dealing)
+    fit_sentiment_model(separable, Lemmatizer([], {}, None), SMALL)
+    assert gathered == [["id", "label", "columns", "values"]]
+
+
 def test_stored_model_predicts_the_same(spark, small_model, separable, tmp_path):
     path = str(tmp_path / "model")
     small_model.save(spark, path)
