@@ -89,6 +89,16 @@ def test_stream_scoring_equals_batch(spark, small_model, odd, tmp_path):
     assert got == want
 
 
+def test_streamed_files_are_scored_together_and_by_all_tasks(spark, small_model, odd, tmp_path):
+    from tests.test_streaming import split_feed
+
+    split_feed(odd, str(tmp_path / "feed"), 2)
+    out = tmp_path / "out"
+    query = S.score_stream(spark, str(tmp_path / "feed"), small_model, str(out), str(tmp_path / "ckpt"))
+    assert len([p for p in query.recentProgress if p.numInputRows]) == 1
+    assert len(list(out.glob("part-*.parquet"))) > 2 or spark.sparkContext.defaultParallelism <= 2
+
+
 def test_stored_model_of_a_uri_does_not_depend_on_the_working_folder(spark, tmp_path, monkeypatch):
     uri = "s3a://bucket/comments"
     here = M.model_folder(spark, uri)
